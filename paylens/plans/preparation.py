@@ -33,6 +33,19 @@ def prepare_clean_trips(spark: SparkSession, folder: str, output_path: str | Non
     return spark.read.parquet(path)
 
 
+def stored_clean_table(spark: SparkSession, folder: str) -> DataFrame:
+    """C written once to the session's checkpoint folder and read back.
+
+    Jobs that pass over C several times (counts, ranks, fits) read the stored copy, which
+    also survives the loss of executors without recomputing the deduplication.
+    """
+    return prepare_clean_trips(spark, folder)
+
+
+def stored_card_cash_table(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.binary_target(stored_clean_table(spark, folder))
+
+
 def filter_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.filter_funnel(read_trips(spark, folder))
 
