@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paylens.operators import profiling as P
 from paylens.plans.preparation import clean_table
-from paylens.sources import read_trips
+from paylens.session import scratch_path
+from paylens.sources import read_csv_as, read_trips, write_csv
 
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,3 +136,11 @@ def approx_fare_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_route_counts(spark: SparkSession, folder: str) -> DataFrame:
     return P.approx_route_counts(clean_table(spark, folder))
+
+
+def write_result_csv(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write the class distribution of C as one headered CSV file and read it back."""
+    result = P.class_distribution(clean_table(spark, folder))
+    out = path or scratch_path(spark, "class_distribution_csv")
+    write_csv(result, out, single_file=True)
+    return read_csv_as(spark, out, result.schema)

@@ -170,11 +170,11 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-        .option("emptyValue", "")
         .csv(path)
     )
 
 
 def read_csv_as(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a headered CSV written by :func:`write_csv` with the given schema."""
-    return scan_csv(spark, path, schema, required=())
+    fields = [T.StructField(f.name, f.dataType) for f in schema.fields]
+    return scan_csv(spark, path, T.StructType(fields), required=())
