@@ -108,14 +108,8 @@ def label_names(code: str | Column = "payment_type") -> Column:
     return F.try_element_at(F.create_map(*pairs), c.cast("bigint"))
 
 
-def clean_trips(raw: DataFrame, keep_id: bool = False) -> DataFrame:
-    """The clean feature table C (12 columns, no nulls) from the raw trips.
-
-    With ``keep_id`` a ``trip_id`` column is kept: a 64-bit hash of all raw columns,
-    computed after deduplication, which identifies a raw trip in later joins.
-    """
-    unreviewed_columns(raw)
-    d = dedup_rows(raw.select(*RAW_COLUMNS))
+def clean_deduplicated(d: DataFrame, keep_id: bool = False) -> DataFrame:
+    """Rules, derived columns and labels applied to rows already unique in all raw columns."""
     if keep_id:
         d = d.withColumn("trip_id", F.xxhash64(*RAW_COLUMNS))
     p = with_duration(drop_columns(d))
@@ -139,15 +133,29 @@ def clean_trips(raw: DataFrame, keep_id: bool = False) -> DataFrame:
     return kept.select(*cols).dropna(subset=CLEAN_COLUMNS)
 
 
-def filter_funnel(raw: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
-    """Rows before, after and removed per rule, in rule order, in one aggregate pass."""
-    d = with_duration(dedup_rows(raw.select(*RAW_COLUMNS)))
+def clean_trips(raw: DataFrame, keep_id: bool = False) -> DataFrame:
+    """The clean feature table C (12 columns, no nulls) from the raw trips.
+
+    With ``keep_id`` a ``trip_id`` column is kept: a 64-bit hash of all raw columns,
+    computed after deduplication, which identifies a raw trip in later joins.
+    """
+    unreviewed_columns(raw)
+    return clean_deduplicated(dedup_rows(raw.select(*RAW_COLUMNS)), keep_id)
+
+
+def funnel_counts(deduplicated: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
+    """One row: n0 = rows, n<i> = rows passing rules 1..i (one aggregate pass)."""
+    d = with_duration(deduplicated)
     running = F.lit(True)
     counts = [F.count(F.lit(1)).alias("n0")]
     for r in rules:
         running = running & r.keep_expr()
         counts.append(F.count_if(running).alias(f"n{r.step}"))
-    agg = d.agg(*counts)
+    return d.agg(*counts)
+
+
+def funnel_rows(counts: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
+    """The funnel rows (step, rule, before, after, removed) from :func:`funnel_counts`."""
     rows = [
         F.struct(
             F.lit(r.step).cast("int").alias("step"),
@@ -157,10 +165,15 @@ def filter_funnel(raw: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
         )
         for r in rules
     ]
-    out = agg.select(F.inline(F.array(*rows)))
+    out = counts.select(F.inline(F.array(*rows)))
     return out.withColumn("removed_rows", F.col("before_rows") - F.col("after_rows"))
 
 
+def filter_funnel(raw: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
+    """Rows before, after and removed per rule, in rule order, in one aggregate pass."""
+    return funnel_rows(funnel_counts(dedup_rows(raw.select(*RAW_COLUMNS)), rules), rules)
+
+
 def encode_labels(df: DataFrame, label: str = LABEL) -> DataFrame:
     """Distinct labels with their fixed integer codes and row counts.
 

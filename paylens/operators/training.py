@@ -41,7 +41,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.operators.encoding import ZoneRateEncoder
-from paylens.operators.metrics import class_report_from_cells, confusion_cells
+from paylens.operators.metrics import class_report_from_cells, confusion_cells, overall_from
 from paylens.trips import CLASS_NAMES, NUM, PROBABILITY_COLUMNS, SEED
 
 INPUTS = NUM + ["PULocationID", "DOLocationID", "hour", "day_of_week", "VendorID", "is_airport"]
@@ -329,6 +329,13 @@ def class_scores(scored: DataFrame, label: str = "label") -> DataFrame:
     return rep.select(F.try_element_at(names, F.col("code")).alias("label"), "support", "precision", "recall", "f1")
 
 
+def overall_scores(scored: DataFrame, label: str = "label") -> dict:
+    """Accuracy, macro precision / recall / F1 and weighted F1 of scored rows."""
+    cells = confusion_cells(scored, actual=label, predicted="predicted", by=[])
+    rep = class_report_from_cells(cells, by=[], actual=label, predicted="predicted")
+    return overall_from(cells.withColumn("_g", F.lit(1)), rep.withColumn("_g", F.lit(1)), by=["_g"]).first().asDict()
+
+
 def macro_f1(scored: DataFrame, label: str = "label") -> float:
     rows = class_scores(scored, label).collect()
     return float(np.mean([r["f1"] for r in rows])) if rows else 0.0

@@ -63,3 +63,10 @@ def trip_features(spark: SparkSession, folder: str) -> DataFrame:
 def one_hot_hour(spark: SparkSession, folder: str) -> DataFrame:
     k = card_cash_table(spark, folder).cache()
     return FE.one_hot(k, "hour")
+
+
+def feature_shape_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Shape-dependent summary of every screening feature of F."""
+    from paylens.plans.sampling import encoded_features
+    from paylens.trips import PERFORMANCE
+    return D.feature_shape_summary(encoded_features(spark, folder), PERFORMANCE)

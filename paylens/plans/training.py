@@ -142,9 +142,13 @@ def tune_models(spark: SparkSession, folder: str, trials: int = QUICK_TRIALS, sp
     return TR.tune(tuning_rows(spark, folder), FAMILIES, trials, SEED, 3, space or QUICK_SPACE)
 
 
-def train_payment_model(spark: SparkSession, folder: str, trials: int = 1, space: dict | None = None,
-                        log_path: str | None = None, model_path: str | None = None) -> DataFrame:
-    """Tune, refit the best on all training rows, evaluate, save, verify the reload, log the run."""
+def fit_and_evaluate(spark: SparkSession, folder: str, trials: int = 1, space: dict | None = None,
+                     log_path: str | None = None, model_path: str | None = None) -> dict:
+    """Tune, refit the best on all training rows, evaluate, save, verify the reload, log the run.
+
+    Returns the class report, the confusion cells of the test rows, the chosen family and
+    parameters, the CV score and the paths written.
+    """
     train, test = labelled_split(spark, folder)
     rows = S.stratified_kfold(S.stratified_subsample(train, TUNING_ROWS, SEED), 3, SEED).cache()
     trials_df = TR.tune(rows, FAMILIES, trials, SEED, 3, space or QUICK_SPACE).cache()
@@ -153,6 +157,8 @@ def train_payment_model(spark: SparkSession, folder: str, trials: int = 1, space
     model = TR.fit_chain(train, best["family"], params)
     scored = model.transform(test).cache()
     report = TR.class_scores(scored).cache()
+    cells = TR.confusion_cells(scored, actual="label", predicted="predicted", by=[]).withColumnRenamed(
+        "label", "actual").cache()
     mpath = model_path or scratch_path(spark, "payment_model")
     check = roundtrip_check(spark, model, test, mpath).first()
     if not check["ok"]:
@@ -169,4 +175,12 @@ def train_payment_model(spark: SparkSession, folder: str, trials: int = 1, space
         log_path = scratch_path(spark, "run_log")
         write_parquet(read_run_log(spark, folder), log_path, mode="append")
     append_run_log_row(spark, log_path, row)
-    return report
+    return {"report": report, "cells": cells, "family": best["family"], "params": params,
+            "cv_macro_f1": float(best["cv_macro_f1"]), "accuracy": float(acc), "model_path": mpath,
+            "n_train": n_train, "log_path": log_path}
+
+
+def train_payment_model(spark: SparkSession, folder: str, trials: int = 1, space: dict | None = None,
+                        log_path: str | None = None, model_path: str | None = None) -> DataFrame:
+    """Per-class test scores of the tuned, refitted, saved and logged payment model."""
+    return fit_and_evaluate(spark, folder, trials, space, log_path, model_path)["report"]
