@@ -38,7 +38,7 @@ def standardize(df: DataFrame, features: list[str], target: str = "is_cash") ->
 
 
 def fit_logit(df: DataFrame, features: list[str], target: str = "is_cash", standardized: bool = False,
-              max_iter: int = 100, tol: float = 1e-10) -> dict:
+              max_iter: int = 100, tol: float = 1e-8) -> dict:
     """Unpenalised logistic fit with intercept; coefficients, errors, p-values, LL, LL0."""
     data = df if standardized else standardize(df, features, target)
     vec = VectorAssembler(inputCols=features, outputCol="_x", handleInvalid="error").transform(data)

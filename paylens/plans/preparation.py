@@ -12,8 +12,19 @@ from paylens.session import scratch_path
 from paylens.sources import read_trips, write_parquet
 
 
+CLEAN_TABLE_CONF = "paylens.cleanTable.path"
+
+
 def clean_table(spark: SparkSession, folder: str, keep_id: bool = False) -> DataFrame:
-    """C: the clean feature table derived from the raw trips of ``folder``."""
+    """C: the clean feature table derived from the raw trips of ``folder``.
+
+    When the session sets ``paylens.cleanTable.path`` (a table written earlier by
+    :func:`prepare_clean_trips`), that stored table is read instead of deduplicating the
+    raw trips again; prepare once, analyse many times.
+    """
+    stored = spark.conf.get(CLEAN_TABLE_CONF, None)
+    if stored and not keep_id:
+        return spark.read.parquet(stored)
     return cleaning.clean_trips(read_trips(spark, folder), keep_id=keep_id)
 
 
@@ -29,7 +40,7 @@ def prepare_clean_trips(spark: SparkSession, folder: str, output_path: str | Non
     the deduplication.
     """
     path = output_path or scratch_path(spark, "clean_trips")
-    write_parquet(clean_table(spark, folder), path)
+    write_parquet(cleaning.clean_trips(read_trips(spark, folder)), path)
     return spark.read.parquet(path)
 
 
@@ -39,6 +50,9 @@ def stored_clean_table(spark: SparkSession, folder: str) -> DataFrame:
     Jobs that pass over C several times (counts, ranks, fits) read the stored copy, which
     also survives the loss of executors without recomputing the deduplication.
     """
+    stored = spark.conf.get(CLEAN_TABLE_CONF, None)
+    if stored:
+        return spark.read.parquet(stored)
     return prepare_clean_trips(spark, folder)
 
 
