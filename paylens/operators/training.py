@@ -265,7 +265,7 @@ DEFAULTS = {
     "logistic": {"C": 1.0},
     "random_forest": {"n_estimators": 200, "max_depth": 12, "min_samples_split": 2},
     "boosted_trees": {"n_estimators": 200, "learning_rate": 0.1, "max_depth": 6},
-    "stochastic_boosting": {"n_estimators": 200, "learning_rate": 0.1, "max_depth": 6, "subsample": 0.8,
+    "stochastic_boosting": {"n_estimators": 100, "learning_rate": 0.2, "max_depth": 6, "subsample": 0.8,
                             "colsample_bytree": 0.8, "min_child_weight": 1},
 }
 
