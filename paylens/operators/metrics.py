@@ -50,17 +50,25 @@ def confusion_matrix(predictions: DataFrame) -> DataFrame:
 
 def class_report_from_cells(cells: DataFrame, by: list[str] | None = None, actual: str = "actual",
                             predicted: str = "predicted") -> DataFrame:
-    """Per group and label present: support, precision, recall and F1 (0 when undefined)."""
+    """Per group and label present: support, precision, recall and F1 (0 when undefined).
+
+    One aggregate: every cell counts once towards its actual label (support, true
+    positives) and once towards its predicted label.
+    """
     by = by if by is not None else ["run_id"]
-    support = cells.groupBy(*by, F.col(actual).alias("code")).agg(F.sum("n").alias("support"))
-    pred = cells.groupBy(*by, F.col(predicted).alias("code")).agg(F.sum("n").alias("pred"))
-    tp = cells.filter(F.col(actual) == F.col(predicted)).select(*by, F.col(actual).alias("code"),
-                                                                F.col("n").alias("tp"))
-    j = support.join(pred, by + ["code"], "full").join(tp, by + ["code"], "left").fillna(0, ["support", "pred", "tp"])
+    a, p, n = F.col(actual), F.col(predicted), F.col("n")
+    parts = cells.select(*by, F.inline(F.array(
+        F.struct(a.alias("code"), n.alias("support"), F.lit(0).cast("bigint").alias("pred"),
+                 F.when(a == p, n).otherwise(0).cast("bigint").alias("tp")),
+        F.struct(p.alias("code"), F.lit(0).cast("bigint").alias("support"), n.alias("pred"),
+                 F.lit(0).cast("bigint").alias("tp")),
+    )))
+    j = parts.groupBy(*by, "code").agg(F.sum("support").alias("support"), F.sum("pred").alias("pred"),
+                                       F.sum("tp").alias("tp"))
     prec = F.when(F.col("pred") > 0, F.col("tp") / F.col("pred")).otherwise(0.0)
     rec = F.when(F.col("support") > 0, F.col("tp") / F.col("support")).otherwise(0.0)
-    out = j.select(*by, "code", F.col("support").cast("bigint").alias("support"), prec.alias("precision"),
-                   rec.alias("recall"))
+    out = j.select(*by, "code", F.col("support").cast("bigint").alias("support"), F.col("tp").cast("bigint"),
+                   prec.alias("precision"), rec.alias("recall"))
     f1 = F.when(F.col("precision") + F.col("recall") > 0, 2 * F.col("precision") * F.col("recall") /
                 (F.col("precision") + F.col("recall"))).otherwise(0.0)
     return out.withColumn("f1", f1)
@@ -71,22 +79,21 @@ def class_report(predictions: DataFrame) -> DataFrame:
     return rep.select("run_id", _name(F.col("code")).alias("label"), "support", "precision", "recall", "f1")
 
 
-def overall_from(cells: DataFrame, report: DataFrame, by: list[str] | None = None) -> DataFrame:
+def overall_from(report: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Accuracy, macro and weighted scores per group, from a class report with ``tp``."""
     by = by if by is not None else ["run_id"]
-    acc = cells.groupBy(*by).agg(F.sum("n").alias("n"),
-                                 F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("n")).otherwise(0)).alias("_d"))
-    mac = report.groupBy(*by).agg(
+    agg = report.groupBy(*by).agg(
+        F.sum("support").alias("n"), F.sum("tp").alias("_d"),
         F.avg("precision").alias("macro_precision"), F.avg("recall").alias("macro_recall"),
         F.avg("f1").alias("macro_f1"),
         F.try_divide(F.sum(F.col("f1") * F.col("support")), F.sum("support")).alias("weighted_f1"))
-    return acc.join(mac, by).select(*by, F.col("n").cast("bigint").alias("n"),
-                                    F.try_divide(F.col("_d").cast("double"), F.col("n")).alias("accuracy"),
-                                    "macro_precision", "macro_recall", "macro_f1", "weighted_f1")
+    return agg.select(*by, F.col("n").cast("bigint").alias("n"),
+                      F.try_divide(F.col("_d").cast("double"), F.col("n")).alias("accuracy"),
+                      "macro_precision", "macro_recall", "macro_f1", "weighted_f1")
 
 
 def overall_metrics(predictions: DataFrame) -> DataFrame:
-    cells = confusion_matrix(predictions)
-    return overall_from(cells, class_report_from_cells(cells))
+    return overall_from(class_report_from_cells(confusion_matrix(predictions)))
 
 
 def majority_baseline(predictions: DataFrame) -> DataFrame:

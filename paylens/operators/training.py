@@ -333,7 +333,7 @@ def overall_scores(scored: DataFrame, label: str = "label") -> dict:
     """Accuracy, macro precision / recall / F1 and weighted F1 of scored rows."""
     cells = confusion_cells(scored, actual=label, predicted="predicted", by=[])
     rep = class_report_from_cells(cells, by=[], actual=label, predicted="predicted")
-    return overall_from(cells.withColumn("_g", F.lit(1)), rep.withColumn("_g", F.lit(1)), by=["_g"]).first().asDict()
+    return overall_from(rep.withColumn("_g", F.lit(1)), by=["_g"]).first().asDict()
 
 
 def macro_f1(scored: DataFrame, label: str = "label") -> float:

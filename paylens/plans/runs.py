@@ -68,7 +68,7 @@ def full_training_run(spark: SparkSession, folder: str, run_id: str | None = Non
     report = result["report"]
     metrics = report.collect()
     cells = result["cells"].withColumn("_g", F.lit(1))
-    overall = overall_from(cells, class_report_from_cells(cells, by=["_g"]), by=["_g"]).first()
+    overall = overall_from(class_report_from_cells(cells, by=["_g"]), by=["_g"]).first()
     codes = sorted({r["actual"] for r in cells.collect()} | {r["predicted"] for r in cells.collect()})
     counts = {(r["actual"], r["predicted"]): r["n"] for r in cells.collect()}
     matrix = [[int(counts.get((a, b), 0)) for b in codes] for a in codes]

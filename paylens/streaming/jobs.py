@@ -77,7 +77,7 @@ def run_metrics_stream(spark: SparkSession, source: str, output: str, checkpoint
         touched = batch.select("run_id").distinct()
         counted = cells.join(touched, "run_id", "left_semi")
         zero_filled = _cells_from_counts(counted)
-        new_metrics = metrics.overall_from(zero_filled, metrics.class_report_from_cells(zero_filled))
+        new_metrics = metrics.overall_from(metrics.class_report_from_cells(zero_filled))
         prev = metric_table.latest(spark, before=batch_id)
         merged = new_metrics if prev is None else prev.join(touched, "run_id", "left_anti").unionByName(new_metrics)
         metric_table.write(merged, batch_id)

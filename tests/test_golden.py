@@ -19,7 +19,7 @@ def test_published_confusion_matrix_gives_published_scores(spark):
     rows = [("r", a, p, n) for a, row in enumerate(matrix) for p, n in enumerate(row)]
     cells = spark.createDataFrame(rows, "run_id string, actual int, predicted int, n bigint")
     rep = metrics.class_report_from_cells(cells)
-    out = metrics.overall_from(cells, rep).first()
+    out = metrics.overall_from(rep).first()
     assert out["accuracy"] == pytest.approx(0.742822, abs=1e-6)
     assert out["macro_f1"] == pytest.approx(0.668759, abs=1e-6)
     assert out["weighted_f1"] == pytest.approx(0.780184, abs=1e-6)
