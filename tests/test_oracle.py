@@ -13,6 +13,7 @@ from paylens.plans import profiling as jpr
 from paylens.plans import records as jr
 from paylens.plans import sampling as js
 from paylens.plans import statistics as jst
+from paylens.plans import steps
 from paylens.streaming import jobs as jstream
 
 CASES = {
@@ -81,6 +82,22 @@ CASES = {
     "streaming_clean_trips": (jstream.streaming_clean_trips, cleaning.CLEAN_TRIPS_SQL),
     "streaming_filter_funnel": (jstream.streaming_filter_funnel, cleaning.FILTER_FUNNEL_SQL),
     "streaming_run_metrics": (jstream.streaming_run_metrics, metrics.OVERALL_METRICS_SQL),
+    "scan_parquet": (steps.scan_parquet, steps.SCAN_PARQUET_SQL),
+    "dedup_rows": (steps.dedup_rows, steps.DEDUP_ROWS_SQL),
+    "drop_columns": (steps.drop_columns, steps.DROP_COLUMNS_SQL),
+    "clean_trips": (steps.clean_trips, cleaning.CLEAN_TRIPS_SQL),
+    "map_labels": (steps.map_labels, steps.MAP_LABELS_SQL),
+    "feature_table": (steps.feature_table, cleaning.CLEAN_TRIPS_SQL),
+    "binary_target": (steps.binary_target, steps.BINARY_TARGET_SQL),
+    "trip_duration": (steps.trip_duration, steps.TRIP_DURATION_SQL),
+    "calendar_parts": (steps.calendar_parts, steps.CALENDAR_PARTS_SQL),
+    "airport_flag": (steps.airport_flag_step, steps.AIRPORT_FLAG_SQL),
+    "log_features": (steps.log_features, steps.LOG_FEATURES_SQL),
+    "ratio_features": (steps.ratio_features, steps.RATIO_FEATURES_SQL),
+    "flag_features": (steps.flag_features, steps.FLAG_FEATURES_SQL),
+    "cyclic_hour": (steps.cyclic_hour, steps.CYCLIC_HOUR_SQL),
+    "route_key": (steps.route_key_step, steps.ROUTE_KEY_SQL),
+    "interactions": (steps.interactions, steps.INTERACTIONS_SQL),
 }
 
 
@@ -90,7 +107,8 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_matches(job(spark, sf001), sf001, sql, rel=1e-6)
 
 
-@pytest.mark.parametrize("name", ["prepare_clean_trips", "filter_funnel", "missingness_by_class", "crosstab_counts",
+@pytest.mark.parametrize("name", ["prepare_clean_trips", "filter_funnel", "scan_parquet", "dedup_rows",
+                                  "drop_columns", "map_labels", "trip_duration", "calendar_parts", "airport_flag", "missingness_by_class", "crosstab_counts",
                                   "box_summary", "overall_metrics", "latest_stage_records", "quality_summary"])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     job, sql = CASES[name]
