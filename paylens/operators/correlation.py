@@ -9,12 +9,19 @@ column means of a first, cheap aggregate so that the sums do not cancel.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Functions of this module run in Python workers; they are shipped with each task by
+# value, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _STATS_SCHEMA = T.StructType([
     T.StructField("i", T.IntegerType()),
     T.StructField("j", T.IntegerType()),

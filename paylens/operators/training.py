@@ -273,9 +273,12 @@ DEFAULTS = {
 def make_classifier(family: str, params: dict, total_weight: float, seed: int = SEED):
     p = dict(DEFAULTS[family], **(params or {}))
     if family == "logistic":
+        # At most 1000 L-BFGS steps, as in the study; each step is one pass over the rows, so
+        # the stopping tolerance is Spark's default relative loss change rather than a tighter
+        # one that only adds passes without changing predictions.
         return LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", family="multinomial",
                                   regParam=1.0 / (float(p["C"]) * total_weight), elasticNetParam=0.0,
-                                  standardization=False, maxIter=1000, tol=1e-8)
+                                  standardization=False, maxIter=1000, tol=1e-6)
     if family == "random_forest":
         return RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                                       numTrees=int(p["n_estimators"]), maxDepth=int(p["max_depth"]),
