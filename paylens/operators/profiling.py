@@ -263,9 +263,19 @@ def group_medians(clean: DataFrame, features: list[str] = NUM, label: str = LABE
     return out.filter(F.col("n") > 0)
 
 
+MAX_CLASSES = 1000
+
+
 def observed_labels(df: DataFrame, label: str = LABEL) -> list[str]:
-    """The distinct class labels present (a handful of values, bounded by the class set)."""
-    return sorted(r[0] for r in df.select(label).distinct().limit(1000).collect() if r[0] is not None)
+    """The distinct class labels present (a handful of values, bounded by the class set).
+
+    The labels become columns of the breakdowns, so a label column with more than
+    ``MAX_CLASSES`` values is refused rather than brought to the driver.
+    """
+    rows = df.select(label).distinct().limit(MAX_CLASSES + 1).collect()
+    if len(rows) > MAX_CLASSES:
+        raise ValueError(f"{label} has more than {MAX_CLASSES} distinct values; it is not a class label")
+    return sorted(r[0] for r in rows if r[0] is not None)
 
 
 def crosstab_counts(clean: DataFrame, features: list[str] = CAT, label: str = LABEL,
@@ -509,31 +519,57 @@ def value_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+def _typed_value(c: Column, dtype: T.DataType) -> list[Column]:
+    """A value as (integer, double, timestamp, text) fields, exactly one of them set."""
+    none_int, none_num = F.lit(None).cast("bigint"), F.lit(None).cast("double")
+    none_ts, none_txt = F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("string")
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return [c.cast("bigint"), none_num, none_ts, none_txt]
+    if isinstance(dtype, T.NumericType):
+        return [none_int, c.cast("double"), none_ts, none_txt]
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+        return [none_int, none_num, c.cast("timestamp_ntz"), none_txt]
+    return [none_int, none_num, none_ts, c.cast("string")]
+
+
 def near_constant_columns(raw: DataFrame, threshold: float = 0.95) -> DataFrame:
     """Most common value of each column, its share and the distinct count.
 
-    One small aggregate per column (each reads only its own column from the columnar
-    scan), ties broken by the smallest value in the column's own order.
+    One aggregate for all columns: every row becomes one (column, value) entry per
+    column, values kept exact in a field of their own kind, and the counts per
+    (column, value) are summarised per column. Map-side partial aggregation keeps the
+    shuffle to the distinct values of each task. Ties go to the smallest value in the
+    column's own order.
     """
-    parts = []
-    for f in raw.schema.fields:
-        v = F.col(f.name)
-        counts = raw.select(v.alias("v")).filter(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-        top = counts.agg(
-            F.min_by(F.col("v"), F.struct((-F.col("c")).alias("nc"), F.col("v").alias("v"))).alias("top"),
-            F.max("c").alias("top_c"),
-            F.sum("c").alias("nn"),
-            F.count(F.lit(1)).alias("nd"),
-        )
-        parts.append(top.select(
-            F.lit(f.name).alias("column_name"),
-            value_text(F.col("top"), f.dataType).alias("top_value"),
-            F.try_divide(F.col("top_c").cast("double"), F.col("nn")).alias("top_share"),
-            F.col("nd").cast("bigint").alias("n_distinct"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    fields = ["v_int", "v_num", "v_ts", "v_txt"]
+    long = raw.select(F.inline(F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"),
+                 *[v.alias(n) for v, n in zip(_typed_value(F.col(f.name), f.dataType), fields)])
+        for f in raw.schema.fields
+    ])))
+    long = long.filter(F.col("v_int").isNotNull() | F.col("v_num").isNotNull() | F.col("v_ts").isNotNull()
+                       | F.col("v_txt").isNotNull())
+    counts = long.groupBy("column_name", *fields).agg(F.count(F.lit(1)).alias("c"))
+    top = counts.groupBy("column_name").agg(
+        F.min_by(F.struct(*fields), F.struct((-F.col("c")).alias("nc"), *fields)).alias("top"),
+        F.max("c").alias("top_c"),
+        F.sum("c").alias("nn"),
+        F.count(F.lit(1)).alias("nd"),
+    )
+    text = F.coalesce(F.col("top.v_int").cast("string"), F.col("top.v_num").cast("string"),
+                      F.date_format(F.col("top.v_ts"), "yyyy-MM-dd HH:mm:ss"), F.col("top.v_txt"))
+    summary = top.select(
+        "column_name",
+        text.alias("top_value"),
+        F.try_divide(F.col("top_c").cast("double"), F.col("nn")).alias("top_share"),
+        F.col("nd").cast("bigint").alias("n_distinct"),
+    )
+    # Every column gets a row, also one holding nulls only; rows follow the table's column order.
+    names = F.inline(F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.lit(i).alias("_pos"))
+                               for i, f in enumerate(raw.schema.fields)]))
+    spine = raw.sparkSession.range(1).select(names)
+    out = spine.join(summary, "column_name", "left").orderBy("_pos").select(
+        "column_name", "top_value", "top_share", F.coalesce(F.col("n_distinct"), F.lit(0).cast("bigint")).alias("n_distinct"))
     return out.withColumn("near_constant", F.coalesce(F.col("top_share") >= threshold, F.lit(False)))
 
 

@@ -24,19 +24,30 @@ from paylens.operators.correlation import pairwise_pearson
 from paylens.trips import BLOCKS
 
 
-def standardize(df: DataFrame, features: list[str], target: str = "is_cash") -> DataFrame:
-    """z-score ``features`` with sample mean and SD (0 replaced by 1); keep the target."""
+def column_moments(df: DataFrame, features: list[str]) -> dict[str, tuple[float, float]]:
+    """Sample mean and SD of each feature in one aggregate pass (a zero or missing SD becomes 1)."""
     stats = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(features)],
                    *[F.stddev_samp(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(features)]).first()
-    cols = []
+    out = {}
     for i, c in enumerate(features):
         m = stats[f"m{i}"] or 0.0
-        s = stats[f"s{i}"]
-        s = 1.0 if (s is None or s == 0 or math.isnan(s)) else s
-        cols.append(((F.col(c).cast("double") - F.lit(m)) / F.lit(s)).alias(c))
+        sd = stats[f"s{i}"]
+        out[c] = (m, 1.0 if (sd is None or sd == 0 or math.isnan(sd)) else sd)
+    return out
+
+
+def standardize_with(df: DataFrame, features: list[str], moments: dict[str, tuple[float, float]],
+                     target: str = "is_cash") -> DataFrame:
+    """z-score ``features`` with the given (mean, SD) pairs; keep the target."""
+    cols = [((F.col(c).cast("double") - F.lit(moments[c][0])) / F.lit(moments[c][1])).alias(c) for c in features]
     return df.select(*cols, F.col(target).cast("double").alias(target))
 
 
+def standardize(df: DataFrame, features: list[str], target: str = "is_cash") -> DataFrame:
+    """z-score ``features`` with sample mean and SD (0 replaced by 1); keep the target."""
+    return standardize_with(df, features, column_moments(df, features), target)
+
+
 def fit_logit(df: DataFrame, features: list[str], target: str = "is_cash", standardized: bool = False,
               max_iter: int = 100, tol: float = 1e-8) -> dict:
     """Unpenalised logistic fit with intercept; coefficients, errors, p-values, LL, LL0."""
@@ -139,11 +150,21 @@ class Screening:
         self.rows = rows
         self.target = target
         self._fits: dict[tuple, dict] = {}
+        self._moments: dict[str, tuple[float, float]] = {}
+
+    def prepare(self, features: list[str]) -> None:
+        """Compute the z-score moments of features not seen yet, in one pass."""
+        missing = [c for c in dict.fromkeys(features) if c not in self._moments]
+        if missing:
+            self._moments.update(column_moments(self.rows, missing))
 
     def fit(self, features: list[str]) -> dict:
+        """Logit on z-scored features; the moments of the fitting rows are shared by all fits."""
         key = tuple(features)
         if key not in self._fits:
-            self._fits[key] = fit_logit(self.rows, features, self.target)
+            self.prepare(features)
+            data = standardize_with(self.rows, features, self._moments, self.target)
+            self._fits[key] = fit_logit(data, features, self.target, standardized=True)
         return self._fits[key]
 
     def r2(self, features: list[str]) -> float | None:
@@ -151,6 +172,7 @@ class Screening:
         return None if v is None else round(v, 4)
 
     def block_solo(self) -> DataFrame:
+        self.prepare([c for cols in BLOCKS.values() for c in cols])
         rows = [(b, len(cols), self.r2(cols)) for b, cols in BLOCKS.items()]
         return self.spark.createDataFrame(rows, "block string, n_features int, pseudo_r2 double")
 
@@ -158,6 +180,7 @@ class Screening:
         from paylens.functions.tails import chi2_sf
         rows, cols, prev = [], [], None
         names = []
+        self.prepare([c for bc in BLOCKS.values() for c in bc])
         for b, bc in BLOCKS.items():
             cols = cols + bc
             names.append(b)
@@ -175,6 +198,7 @@ class Screening:
             rows, "step string, n_features int, pseudo_r2 double, gain double, lr double, df int, p double")
 
     def incremental_gain(self, base: list[str], candidates: list[str]) -> DataFrame:
+        self.prepare(base + candidates)
         b = self.r2(base)
         rows = [(c, b, self.r2(base + [c])) for c in candidates]
         df = self.spark.createDataFrame(rows, "feature string, base_r2 double, with_r2 double")

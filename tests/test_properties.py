@@ -229,3 +229,55 @@ def test_envelope_round_trip_keeps_korean_text(spark):
     assert parsed["data"]["classes"][1] == "신용카드" and parsed["error"] is None
     with pytest.raises(ValueError):
         records.stage_envelope("run", None, "failed", None, "2026-08-01T00:00:00+09:00")
+
+
+def test_out_of_fold_encoding_matches_brute_force(spark):
+    rng = np.random.RandomState(3)
+    rows = [(int(rng.randint(1, 4)), int(rng.randint(1, 3)) if i % 9 else None, int(rng.randint(0, 2)),
+             int(rng.randint(0, 3))) for i in range(120)]
+    schema = "PULocationID int, DOLocationID int, is_cash int, fold int"
+    got = encoding.target_encode_oof(spark.createDataFrame(rows, schema), m=2.0).collect()
+    assert len(got) == len(rows)
+
+    def expected(row, kind):
+        key = {"pu": lambda r: r[0], "do": lambda r: r[1],
+               "route": lambda r: None if r[0] is None or r[1] is None else f"{r[0]}_{r[1]}"}[kind]
+        others = [r for r in rows if r[3] != row[3]]
+        prior = sum(r[2] for r in others) / len(others)
+        k = key(row)
+        same = [r for r in others if k is not None and key(r) == k]
+        if not same:
+            return prior
+        return (sum(r[2] for r in same) + 2.0 * prior) / (len(same) + 2.0)
+
+    want = sorted((r[0] or 0, r[1] or 0, r[2], r[3], expected(r, "pu"), expected(r, "do"), expected(r, "route"))
+                  for r in rows)
+    have = sorted((r["PULocationID"] or 0, r["DOLocationID"] or 0, r["is_cash"], r["fold"], r["pu_te"], r["do_te"],
+                   r["route_te"]) for r in got)
+    for w, h in zip(want, have):
+        assert w[:4] == h[:4]
+        assert h[4:] == pytest.approx(w[4:])
+
+
+def test_near_constant_columns_match_pandas(spark, odd):
+    from paylens.operators.profiling import near_constant_columns
+    raw = read_trips(spark, odd)
+    got = {r["column_name"]: r for r in near_constant_columns(raw).collect()}
+    pdf = raw.toPandas()
+    assert list(got) == list(pdf.columns)
+    for c in pdf.columns:
+        s = pdf[c].dropna()
+        if s.empty:
+            assert got[c]["n_distinct"] == 0 and got[c]["top_share"] is None
+            continue
+        counts = s.value_counts()
+        best = counts.max()
+        top = min(v for v, n in counts.items() if n == best)
+        assert got[c]["n_distinct"] == len(counts)
+        assert got[c]["top_share"] == pytest.approx(best / len(s))
+        if np.issubdtype(pdf[c].dtype, np.datetime64):
+            assert got[c]["top_value"] == str(top)[:19]
+        elif isinstance(top, str):
+            assert got[c]["top_value"] == top
+        else:
+            assert float(got[c]["top_value"]) == pytest.approx(float(top))
