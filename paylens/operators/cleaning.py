@@ -51,6 +51,13 @@ class Rule:
             return ~F.coalesce(self.keep(), F.lit(False))
         return F.coalesce(self.keep(), F.lit(False))
 
+    def filter_expr(self) -> Column:
+        """The keep condition as a filter predicate. A filter drops null rows like false
+        ones, so only a negated rule needs its null case spelled out; plain comparisons
+        on undecorated columns (payment code, pickup window) then reach the Parquet scan
+        as pushed filters and skip row groups outside the study window."""
+        return self.keep_expr() if self.negated else self.keep()
+
 
 def _in_window() -> Column:
     ts = F.col("tpep_pickup_datetime")
@@ -93,10 +100,10 @@ def with_duration(df: DataFrame) -> DataFrame:
 
 
 def all_rules(rules: list[Rule] = RULES) -> Column:
-    cond = F.lit(True)
+    cond = None
     for r in rules:
-        cond = cond & r.keep_expr()
-    return cond
+        cond = r.filter_expr() if cond is None else cond & r.filter_expr()
+    return cond if cond is not None else F.lit(True)
 
 
 def label_names(code: str | Column = "payment_type") -> Column:

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from paylens.operators import profiling as P
 from paylens.operators import records as R
+from paylens.operators import screening as SC
 from paylens.operators import stats as ST
+from paylens.operators.cleaning import binary_target
 from paylens.operators.metrics import class_report_from_cells, overall_from
 from paylens.plans import preparation, sampling, screening, training
 from paylens.session import scratch_path
@@ -35,19 +37,23 @@ def _write_all(spark: SparkSession, root: str, tables: dict[str, DataFrame]) ->
 def feature_analysis_report(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """Features, effect tests, regression screening and set exports as result tables."""
     root = output_root or scratch_path(spark, "feature_analysis")
-    k = preparation.stored_card_cash_table(spark, folder)
+    # The clean table, the feature table and the screening fits are built once and
+    # shared by every result table of the run.
     c = preparation.stored_clean_table(spark, folder)
+    k = binary_target(c)
+    feats = sampling.encoded_features(spark, folder, card_cash=k)
+    sc = SC.Screening(spark, screening.fitting_rows(spark, folder, feats=feats))
     tables = {
         "welch_ttest": ST.welch_ttest(k),
         "mann_whitney": ST.mann_whitney(k),
         "chi_square": ST.chi_square(c),
         "effect_ranking": ST.effect_ranking(k),
         "slice_effects": ST.slice_effects(c),
-        "block_solo": screening.block_solo(spark, folder),
-        "block_likelihood_ratio": screening.block_likelihood_ratio(spark, folder),
-        "feature_set_comparison": screening.feature_set_comparison(spark, folder),
-        "coefficient_table": screening.coefficient_table(spark, folder),
-        "feature_sets": sampling.export_feature_sets(spark, folder, f"{root}/feature_sets"),
+        "block_solo": screening.block_solo(spark, folder, sc),
+        "block_likelihood_ratio": screening.block_likelihood_ratio(spark, folder, sc),
+        "feature_set_comparison": screening.feature_set_comparison(spark, folder, sc),
+        "coefficient_table": screening.coefficient_table(spark, folder, sc),
+        "feature_sets": sampling.export_feature_sets(spark, folder, f"{root}/feature_sets", feats=feats),
     }
     return _write_all(spark, root, tables)
 

@@ -72,13 +72,15 @@ def target_encode_multiclass(spark: SparkSession, folder: str) -> DataFrame:
     return E.multiclass_rates(c.withColumn("label", label_codes()), "label")
 
 
-def encoded_features(spark: SparkSession, folder: str) -> DataFrame:
+def encoded_features(spark: SparkSession, folder: str, card_cash: DataFrame | None = None) -> DataFrame:
     """F: trip_features of K with folds and out-of-fold encodings.
 
     Written once as the diagnostic feature file (every feature and the encodings), so
-    that later steps read one fixed fold assignment.
+    that later steps read one fixed fold assignment. ``card_cash`` is a stored K to
+    start from; by default K is derived from the trips of ``folder``.
     """
-    k = S.kfold_assign(stored_card_cash_table(spark, folder), ENCODING_FOLDS, SEED)
+    base = card_cash if card_cash is not None else stored_card_cash_table(spark, folder)
+    k = S.kfold_assign(base, ENCODING_FOLDS, SEED)
     enc = E.target_encode_oof(FE.trip_features(k))
     path = scratch_path(spark, "features_diagnostic")
     write_parquet(enc, path)
@@ -98,10 +100,14 @@ def build_features(spark: SparkSession, folder: str) -> DataFrame:
     return encoded_features(spark, folder).select(*BUILD_FEATURES_VIEW)
 
 
-def export_feature_sets(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
-    """One snappy Parquet file per named set (no encodings) and a manifest of them."""
+def export_feature_sets(spark: SparkSession, folder: str, output_root: str | None = None,
+                        feats: DataFrame | None = None) -> DataFrame:
+    """One snappy Parquet file per named set (no encodings) and a manifest of them.
+
+    ``feats`` is a stored feature table F to export from; by default it is built.
+    """
     root = output_root or scratch_path(spark, "feature_sets")
-    feats = encoded_features(spark, folder)
+    feats = feats if feats is not None else encoded_features(spark, folder)
     ids = ["PULocationID", "DOLocationID", LABEL, "is_cash"]
     sets = {"performance": PERFORMANCE_EXPORT, "interpretable": INTERPRETABLE_EXPORT}
     manifest = []
