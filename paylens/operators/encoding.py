@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions.features import route_key
 from paylens.operators.cleaning import CARD_CASH_SQL, CLEAN_TRIPS_SQL
+from paylens.session import scratch_path
 from paylens.trips import SMOOTHING_M
 
 KINDS = ("pu", "do", "route")
@@ -152,13 +153,14 @@ class ZoneRateEncoder(Estimator, _EncoderParams, MLWritable, MLReadable):
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "ZoneRateEncoderModel":
+        spark = dataset.sparkSession
         table = multiclass_rates(dataset, self.getOrDefault("labelCol"), self.getOrDefault("smoothing"),
                                  self.getOrDefault("puCol"), self.getOrDefault("doCol"))
-        rows = [r.asDict() for r in table.collect()]
+        path = scratch_path(spark, "zone_rates")
+        table.write.mode("overwrite").parquet(path)
         model = ZoneRateEncoderModel()
         model._set(**{p.name: self.getOrDefault(p) for p in self.params if self.isDefined(p)})
-        model.set_table(rows)
-        return model
+        return model.set_lookup(spark, path)
 
     def write(self):
         return DefaultParamsWriter(self)
@@ -201,26 +203,31 @@ def multiclass_rates(df: DataFrame, label: str = "label", m: float = SMOOTHING_M
 
 
 class ZoneRateEncoderModel(Model, _EncoderParams, MLWritable, MLReadable):
-    """Applies a fitted :class:`ZoneRateEncoder` lookup with left joins."""
+    """Applies a fitted :class:`ZoneRateEncoder` lookup with left joins.
+
+    The lookup stays a Parquet table (written when the encoder is fitted, copied into the
+    model folder when the model is saved). Only the class codes and the per-kind priors
+    for unseen keys, a handful of numbers, are held by the model object.
+    """
 
     def __init__(self):
         super().__init__()
-        self._table: list[dict] = []
-
-    def set_table(self, rows: list[dict]) -> "ZoneRateEncoderModel":
-        self._table = rows
+        self._lookup_path: str | None = None
+        self._classes: list[int] = []
+        self._priors: dict[tuple[str, int], float] = {}
+
+    def set_lookup(self, spark: SparkSession, path: str) -> "ZoneRateEncoderModel":
+        self._lookup_path = path
+        priors = spark.read.parquet(path).filter(F.col("key").isNull()).select("kind", "class", "te").collect()
+        self._priors = {(r["kind"], int(r["class"])): float(r["te"]) for r in priors}
+        self._classes = sorted({c for _, c in self._priors})
         return self
 
     def _lookup(self, spark: SparkSession) -> DataFrame:
-        cached = getattr(self, "_lookup_df", None)
-        if cached is None:
-            schema = "kind string, key string, class int, n bigint, k bigint, te double"
-            cached = spark.createDataFrame(self._table, schema)
-            self._lookup_df = cached
-        return cached
+        return spark.read.parquet(self._lookup_path)
 
     def classes(self) -> list[int]:
-        return sorted({int(r["class"]) for r in self._table})
+        return list(self._classes)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         table = self._lookup(dataset.sparkSession)
@@ -231,12 +238,11 @@ class ZoneRateEncoderModel(Model, _EncoderParams, MLWritable, MLReadable):
             t = table.filter(F.col("kind") == kind)
             wide = t.filter(F.col("key").isNotNull()).groupBy("key").agg(
                 *[F.max(F.when(F.col("class") == c, F.col("te"))).alias(f"{kind}_te_{c}") for c in classes])
-            priors = {r["class"]: r["te"] for r in self._table if r["kind"] == kind and r["key"] is None}
             k = f"_{kind}_key"
             out = out.withColumn(k, key_column(kind, pu, do)).join(wide.withColumnRenamed("key", k), k, "left")
             for c in classes:
                 col = f"{kind}_te_{c}"
-                out = out.withColumn(col, F.coalesce(F.col(col), F.lit(float(priors.get(c, 0.0)))))
+                out = out.withColumn(col, F.coalesce(F.col(col), F.lit(self._priors.get((kind, c), 0.0))))
             out = out.drop(k)
         if self.getOrDefault("dropIds"):
             out = out.drop(pu, do)
@@ -259,12 +265,9 @@ class _EncoderModelWriter(MLWriter):
         self.instance = instance
 
     def saveImpl(self, path: str) -> None:
-        DefaultParamsWriter.saveMetadata(self.instance, path, self.sparkSession.sparkContext,
-                                         extraMetadata={"n_rows": len(self.instance._table)})
+        DefaultParamsWriter.saveMetadata(self.instance, path, self.sparkSession.sparkContext)
         spark = SparkSession.getActiveSession() or self.sparkSession
-        schema = "kind string, key string, class int, n bigint, k bigint, te double"
-        spark.createDataFrame(self.instance._table, schema).coalesce(1).write.mode("overwrite").parquet(
-            f"{path}/lookup")
+        self.instance._lookup(spark).write.mode("overwrite").parquet(f"{path}/lookup")
 
 
 class _EncoderModelReader(MLReader):
@@ -276,12 +279,12 @@ class _EncoderModelReader(MLReader):
         meta = DefaultParamsReader.loadMetadata(path, self.sparkSession.sparkContext)
         model = self.cls()
         DefaultParamsReader.getAndSetParams(model, meta)
-        rows = [r.asDict() for r in self.sparkSession.read.parquet(f"{path}/lookup").collect()]
-        return model.set_table(rows)
+        return model.set_lookup(self.sparkSession, f"{path}/lookup")
 
 
 def describe_lookup(model: ZoneRateEncoderModel) -> str:
-    return json.dumps({"classes": model.classes(), "rows": len(model._table)})
+    rows = model._lookup(SparkSession.getActiveSession()).count()
+    return json.dumps({"classes": model.classes(), "rows": rows})
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
