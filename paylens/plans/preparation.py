@@ -5,6 +5,9 @@ Each job takes a session and the folder that holds the tables, and returns a Dat
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paylens.operators import cleaning
@@ -13,6 +16,12 @@ from paylens.sources import read_trips, write_parquet
 
 
 CLEAN_TABLE_CONF = "paylens.cleanTable.path"
+PREPARED_PREFIX = "paylens.preparedClean."
+
+
+def _prepared_key(folder: str) -> str:
+    """Session setting that names the clean table last prepared from ``folder``."""
+    return PREPARED_PREFIX + hashlib.sha1(os.path.normpath(folder).encode("utf-8")).hexdigest()[:16]
 
 
 def clean_table(spark: SparkSession, folder: str, keep_id: bool = False) -> DataFrame:
@@ -41,6 +50,7 @@ def prepare_clean_trips(spark: SparkSession, folder: str, output_path: str | Non
     """
     path = output_path or scratch_path(spark, "clean_trips")
     write_parquet(cleaning.clean_trips(read_trips(spark, folder)), path)
+    spark.conf.set(_prepared_key(folder), path)
     return spark.read.parquet(path)
 
 
@@ -48,11 +58,18 @@ def stored_clean_table(spark: SparkSession, folder: str) -> DataFrame:
     """C written once to the session's checkpoint folder and read back.
 
     Jobs that pass over C several times (counts, ranks, fits) read the stored copy, which
-    also survives the loss of executors without recomputing the deduplication.
+    also survives the loss of executors without recomputing the deduplication. The
+    session remembers the copy it prepared for each input folder, so later jobs of the
+    same session read it instead of writing another one; like Spark's table cache, the
+    session treats its input folders as fixed (run :func:`prepare_clean_trips` again
+    after the trips change).
     """
     stored = spark.conf.get(CLEAN_TABLE_CONF, None)
     if stored:
         return spark.read.parquet(stored)
+    prepared = spark.conf.get(_prepared_key(folder), None)
+    if prepared:
+        return spark.read.parquet(prepared)
     return prepare_clean_trips(spark, folder)
 
 
