@@ -75,8 +75,9 @@ def full_training_run(spark: SparkSession, folder: str, run_id: str | None = Non
     metrics = report.collect()
     cells = result["cells"].withColumn("_g", F.lit(1))
     overall = overall_from(class_report_from_cells(cells, by=["_g"]), by=["_g"]).first()
-    codes = sorted({r["actual"] for r in cells.collect()} | {r["predicted"] for r in cells.collect()})
-    counts = {(r["actual"], r["predicted"]): r["n"] for r in cells.collect()}
+    cell_rows = cells.collect()
+    codes = sorted({r["actual"] for r in cell_rows} | {r["predicted"] for r in cell_rows})
+    counts = {(r["actual"], r["predicted"]): r["n"] for r in cell_rows}
     matrix = [[int(counts.get((a, b), 0)) for b in codes] for a in codes]
     by_label = {r["label"]: r for r in metrics}
     ordered = [by_label[CLASS_NAMES[c]] for c in codes if CLASS_NAMES[c] in by_label]

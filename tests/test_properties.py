@@ -281,3 +281,13 @@ def test_near_constant_columns_match_pandas(spark, odd):
             assert got[c]["top_value"] == top
         else:
             assert float(got[c]["top_value"]) == pytest.approx(float(top))
+
+
+def test_stored_clean_table_is_written_once_per_folder(spark, sf0001):
+    first = preparation.stored_clean_table(spark, sf0001)
+    again = preparation.stored_clean_table(spark, sf0001)
+    assert sorted(first.inputFiles()) == sorted(again.inputFiles())
+    fresh = preparation.prepare_clean_trips(spark, sf0001)
+    assert sorted(fresh.inputFiles()) != sorted(first.inputFiles())
+    assert sorted(preparation.stored_clean_table(spark, sf0001).inputFiles()) == sorted(fresh.inputFiles())
+    assert fresh.count() == again.count()
