@@ -64,13 +64,17 @@ def stored_clean_table(spark: SparkSession, folder: str) -> DataFrame:
     session treats its input folders as fixed (run :func:`prepare_clean_trips` again
     after the trips change).
     """
-    stored = spark.conf.get(CLEAN_TABLE_CONF, None)
+    return spark.read.parquet(stored_clean_path(spark, folder))
+
+
+def stored_clean_path(spark: SparkSession, folder: str) -> str:
+    """Where the stored C of ``folder`` is: the configured table, the one this session
+    prepared, or a newly prepared one."""
+    stored = spark.conf.get(CLEAN_TABLE_CONF, None) or spark.conf.get(_prepared_key(folder), None)
     if stored:
-        return spark.read.parquet(stored)
-    prepared = spark.conf.get(_prepared_key(folder), None)
-    if prepared:
-        return spark.read.parquet(prepared)
-    return prepare_clean_trips(spark, folder)
+        return stored
+    prepare_clean_trips(spark, folder)
+    return spark.conf.get(_prepared_key(folder))
 
 
 def stored_card_cash_table(spark: SparkSession, folder: str) -> DataFrame:

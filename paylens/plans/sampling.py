@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.operators import encoding as E
 from paylens.operators import features as FE
 from paylens.operators import sampling as S
-from paylens.operators.cleaning import label_codes
+from paylens.operators.cleaning import binary_target, label_codes
 from paylens.operators.profiling import pearson
-from paylens.plans.preparation import stored_card_cash_table, stored_clean_table
+from paylens.plans.preparation import stored_card_cash_table, stored_clean_path, stored_clean_table
 from paylens.session import scratch_path
 from paylens.sources import write_parquet
 from paylens.trips import (
@@ -23,6 +25,7 @@ from paylens.trips import (
     TUNING_ROWS,
 )
 
+FEATURES_PREFIX = "paylens.preparedFeatures."
 FOLD_VIEW = ["trip_distance", "fare_amount", "trip_duration", "PULocationID", "DOLocationID", LABEL, "fold"]
 
 
@@ -77,13 +80,24 @@ def encoded_features(spark: SparkSession, folder: str, card_cash: DataFrame | No
 
     Written once as the diagnostic feature file (every feature and the encodings), so
     that later steps read one fixed fold assignment. ``card_cash`` is a stored K to
-    start from; by default K is derived from the trips of ``folder``.
+    start from; by default K comes from the stored clean table of ``folder``, and the
+    session reuses the F it wrote for that clean table (a newly prepared clean table
+    gets a new F).
     """
-    base = card_cash if card_cash is not None else stored_card_cash_table(spark, folder)
-    k = S.kfold_assign(base, ENCODING_FOLDS, SEED)
+    key = None
+    if card_cash is None:
+        clean_path = stored_clean_path(spark, folder)
+        key = FEATURES_PREFIX + hashlib.sha1(clean_path.encode("utf-8")).hexdigest()[:16]
+        done = spark.conf.get(key, None)
+        if done:
+            return spark.read.parquet(done)
+        card_cash = binary_target(spark.read.parquet(clean_path))
+    k = S.kfold_assign(card_cash, ENCODING_FOLDS, SEED)
     enc = E.target_encode_oof(FE.trip_features(k))
     path = scratch_path(spark, "features_diagnostic")
     write_parquet(enc, path)
+    if key is not None:
+        spark.conf.set(key, path)
     return spark.read.parquet(path)
 
 

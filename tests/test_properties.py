@@ -291,3 +291,14 @@ def test_stored_clean_table_is_written_once_per_folder(spark, sf0001):
     assert sorted(fresh.inputFiles()) != sorted(first.inputFiles())
     assert sorted(preparation.stored_clean_table(spark, sf0001).inputFiles()) == sorted(fresh.inputFiles())
     assert fresh.count() == again.count()
+
+
+def test_feature_table_follows_the_stored_clean_table(spark, sf0001):
+    from paylens.plans import sampling as plan_sampling
+    first = plan_sampling.encoded_features(spark, sf0001)
+    again = plan_sampling.encoded_features(spark, sf0001)
+    assert sorted(first.inputFiles()) == sorted(again.inputFiles())
+    preparation.prepare_clean_trips(spark, sf0001)
+    fresh = plan_sampling.encoded_features(spark, sf0001)
+    assert sorted(fresh.inputFiles()) != sorted(first.inputFiles())
+    assert fresh.count() == first.count()
