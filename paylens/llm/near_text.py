@@ -65,18 +65,23 @@ def index_keys(classes: DataFrame, *more: str) -> DataFrame:
     signed = [m - 2**64 if m >= 2**63 else m for m in masks]
     keys = [F.xxhash64(F.lit(c * SYMBOLS + k), F.col(f"chunk{c}").bitwiseAND(F.lit(signed[k])))
             for c in range(CHUNKS) for k in range(SYMBOLS)]
-    return classes.select("rep", *more, F.explode(F.array(*keys)).alias("key"))
+    return classes.select("rep", *more, F.posexplode(F.array(*keys)).alias("variant", "key"))
 
 
-def differing_symbols(left: str, right: str) -> Column:
-    """Number of symbols in which two signatures differ, on packed 16-bit lanes."""
+def within_distance(left: str, right: str) -> Column:
+    """Whether two signatures that share a key are near enough, and the key is the first that
+    they share: a pair is told once, not once per key. Symbols are packed 16-bit lanes."""
     low, high = 0x00007FFF7FFF7FFF, 0x0000800080008000  # the top lane apart: sums must not overflow
-    total = F.lit(0)
+    counts = []
     for c in CHUNK_COLUMNS:
         x = F.col(f"{left}.{c}").bitwiseXOR(F.col(f"{right}.{c}"))
         filled = (x.bitwiseAND(F.lit(low)) + F.lit(low)).bitwiseOR(x).bitwiseAND(F.lit(high))
-        total = total + F.bit_count(filled) + (F.shiftrightunsigned(x, 48) != 0).cast("int")
-    return total
+        counts.append(F.bit_count(filled) + (F.shiftrightunsigned(x, 48) != 0).cast("int"))
+    variant, first = F.col(f"{left}.variant"), F.lit(False)
+    for k in reversed(range(CHUNKS)):
+        here = F.floor(variant / SYMBOLS) == k
+        first = F.when(counts[k] > 1, first).when(counts[k] == 1, here).otherwise(variant == k * SYMBOLS)
+    return first & (sum(counts) <= DISTANCE)
 
 
 def confirmed(space: Workspace, pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -150,7 +155,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     x, y = members.where("component <> main").alias("x"), members.alias("y")
     across = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
                      & ((F.col("y.component") == F.col("y.main")) | (F.col("x.rep") < F.col("y.rep")))
-                     & (differing_symbols("x", "y") <= DISTANCE))
+                     & within_distance("x", "y"))
               .select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct())
     more = space.store(confirmed(space, across, texts, shingle_words, percent), "confirmed")
     space.drop(members)
