@@ -220,7 +220,7 @@ def remove_repeats(docs: DataFrame, least: int = 50, id_col: str = "doc_id", tex
 
     def shared_fragments(batches):
         for whole in batches:
-            for batch in slices(whole, "text", 4 << 20):
+            for batch in slices(whole.filter(whole.column(2).is_valid()), "text", 4 << 20):
                 data, offsets = text_buffer(batch.column(1))
                 low, row, first, size = fragments(data, offsets, least)
                 wanted = [np.frombuffer(b"".join(c), "<u8") for c in batch.column(2).to_pylist()]
@@ -235,16 +235,19 @@ def remove_repeats(docs: DataFrame, least: int = 50, id_col: str = "doc_id", tex
                     if b > a:
                         n = size[a:b]
                         at = np.repeat(first[a:b] - np.cumsum(n) + n, n) + np.arange(n.sum())
-                        out.append((p, _binary(low[a:b]), _binary(ids[row[a:b]]), _binary(first[a:b] - offsets[row[a:b]]), _binary(n.astype(np.uint8)), _binary(data[at])))
-                columns = list(zip(*out)) or [()] * 6
-                yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
-                                                 names=["part", "codes", "ids", "places", "sizes", "data"])
+                        out.append((p, _binary(low[a:b]), _binary(ids[row[a:b]]), _binary(first[a:b] - offsets[row[a:b]]), _binary(n.astype(np.uint8)), pa.compress(_binary(data[at]), "zstd", asbytes=True), int(n.sum())))
+                columns = list(zip(*out)) or [()] * 7
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:6]), pa.array(columns[6], pa.int64())],
+                    names=["part", "codes", "ids", "places", "sizes", "data", "n_data"])
 
     def ranges(batches):
         columns: list[list[bytes]] = [[], [], [], [], []]
-        for batch in batches:
+        for batch in filter(len, batches):
             for k in range(5):
                 columns[k] += batch.column(k + 1).to_pylist()
+            columns[4][-batch.num_rows :] = [pa.decompress(d, n, "zstd", asbytes=True)
+                                             for d, n in zip(columns[4][-batch.num_rows :], batch.column(6).to_pylist())]
         if not columns[0]:
             return
         code, owner, place, size, data = (np.frombuffer(b"".join(c), t) for c, t in zip(columns, ("<u8", "<i8", "<i8", np.uint8, np.uint8)))
@@ -281,8 +284,9 @@ def remove_repeats(docs: DataFrame, least: int = 50, id_col: str = "doc_id", tex
 
     codes = (rows.mapInArrow(minimizers, "part int, ids binary, counts binary, codes binary")
              .repartitionById(parts, F.col("part")).mapInArrow(shared, "id long, codes binary"))
-    met = (rows.join(gathered(codes, "codes"), "id").select("id", "text", "codes")
-           .mapInArrow(shared_fragments, "part int, codes binary, ids binary, places binary, sizes binary, data binary")
+    # Two left joins, so that the texts are dealt out once and both joins read that exchange.
+    met = (rows.join(gathered(codes, "codes"), "id", "left").select("id", "text", "codes")
+           .mapInArrow(shared_fragments, "part int, codes binary, ids binary, places binary, sizes binary, data binary, n_data long")
            .repartitionById(parts, F.col("part")).mapInArrow(ranges, "id long, ranges binary"))
     out = rows.join(gathered(met, "ranges"), "id", "left").select("id", "text", "ranges")
     return out.mapInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string").withColumnRenamed("id", id_col)
