@@ -32,6 +32,15 @@ def held_out(id_col: str) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def labelled_documents(documents: DataFrame, labels: DataFrame, label: Column, per_label: int = 4000) -> DataFrame:
+    """Texts of at most ``per_label`` documents of each of the labels 0, 1 and 2, none of them
+    held out. The sample is drawn from the labels alone and is small enough to broadcast."""
+    known = labels.where(~held_out("doc_id")).select("doc_id", label.alias("label"))
+    drawn = [known.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for k in range(3)]
+    sample = drawn[0].union(drawn[1]).union(drawn[2])
+    return documents.select("doc_id", "text", "lang").join(F.broadcast(sample), "doc_id")
+
+
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts and places of known forms, a digest of those places,
     and all places with the random-looking strings."""
@@ -63,10 +72,9 @@ def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
     Documents that reach grade 1 with a probability of one half or more are kept.
     """
     docs = read_table(spark, folder, "documents")
-    labels = read_table(spark, folder, "labels").where(~held_out("doc_id"))
     rating = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, F.when(F.col("toxic") == 1, 1).otherwise(2))
-    rated = docs.select("doc_id", "text").join(labels.select("doc_id", rating.alias("rating")), "doc_id")
-    graded = quality.with_quality(docs, quality.fit_quality(rated, grades=3), keep=["doc_id"])
+    rated = labelled_documents(docs, read_table(spark, folder, "labels"), rating)
+    graded = quality.with_quality(docs, quality.fit_quality(rated, grades=3, rating_col="label"), keep=["doc_id"])
     return graded.withColumn("keep", F.col("p_tail") >= 0.5)
 
 
@@ -87,8 +95,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Fit on the labelled documents outside the held-out third."""
-    known = labels.where(~held_out("doc_id")).select("doc_id", "toxic")
-    return toxicity.fit_toxicity(documents.select("doc_id", "text", "lang").join(known, "doc_id"))
+    return toxicity.fit_toxicity(labelled_documents(documents, labels, F.col("toxic")), label_col="label")
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

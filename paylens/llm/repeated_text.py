@@ -30,7 +30,8 @@ from paylens.llm.text_arrays import _BASE, _INVERSE, byte_codes, mix, slices, te
 
 PIECE = 20
 MOST_WINDOWS = 32  # of a fragment
-BYTES_PER_PARTITION = 48 << 20
+BYTES_PER_PARTITION = 48 << 20  # of texts, whose minimizers one task compares
+FRAGMENT_SHARE = 6  # fragments take more memory, so they are dealt to as many times more tasks
 COLLECTION_BYTES = 2 << 20
 
 
@@ -172,14 +173,16 @@ def remove_repeats(docs: DataFrame, least: int = 50, id_col: str = "doc_id", tex
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(12, 1 + total // BYTES_PER_PARTITION)
 
-    def target(minimizers: np.ndarray) -> np.ndarray:
-        return (mix(minimizers) % np.uint64(parts)).astype(np.int64)
+    groups = parts * FRAGMENT_SHARE
+
+    def target(minimizers: np.ndarray, count: int) -> np.ndarray:
+        return (mix(minimizers) % np.uint64(count)).astype(np.int64)
 
     def minimizers(batches):
         for whole in batches:
             for batch in slices(whole, "text", 4 << 20):
                 low, row, _, _ = fragments(*text_buffer(batch.column(1)), least)
-                order = np.lexsort((low, row, part := target(low)))
+                order = np.lexsort((low, row, part := target(low, parts)))
                 low, row, part = low[order], row[order], part[order]
                 new = np.ones(len(low), dtype=bool)
                 new[1:] = (low[1:] != low[:-1]) | (row[1:] != row[:-1])
@@ -228,9 +231,9 @@ def remove_repeats(docs: DataFrame, least: int = 50, id_col: str = "doc_id", tex
                 cuts = np.searchsorted(row, np.arange(batch.num_rows + 1))
                 keep = np.concatenate([np.isin(short[a:b], w) for a, b, w in zip(cuts, cuts[1:], wanted)] or [np.zeros(0, bool)])
                 low, row, first, size = (x[keep] for x in (low, row, first, size))
-                order = np.argsort(part := target(low), kind="stable")
+                order = np.argsort(part := target(low, groups), kind="stable")
                 low, row, first, size, part = (x[order] for x in (low, row, first, size, part))
-                ids, cuts, out = np.asarray(batch.column(0)), np.searchsorted(part, np.arange(parts + 1)), []
+                ids, cuts, out = np.asarray(batch.column(0)), np.searchsorted(part, np.arange(groups + 1)), []
                 for p, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     if b > a:
                         n = size[a:b]
@@ -287,6 +290,6 @@ def remove_repeats(docs: DataFrame, least: int = 50, id_col: str = "doc_id", tex
     # Two left joins, so that the texts are dealt out once and both joins read that exchange.
     met = (rows.join(gathered(codes, "codes"), "id", "left").select("id", "text", "codes")
            .mapInArrow(shared_fragments, "part int, codes binary, ids binary, places binary, sizes binary, data binary, n_data long")
-           .repartitionById(parts, F.col("part")).mapInArrow(ranges, "id long, ranges binary"))
+           .repartitionById(groups, F.col("part")).mapInArrow(ranges, "id long, ranges binary"))
     out = rows.join(gathered(met, "ranges"), "id", "left").select("id", "text", "ranges")
     return out.mapInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string").withColumnRenamed("id", id_col)
