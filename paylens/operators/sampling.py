@@ -42,10 +42,11 @@ def hash_rank(df: DataFrame, seed: int = SEED, strata: list[str] | None = None,
     sizes = hashed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_bn"))
     w_off = (Window.partitionBy(*strata) if strata else Window.partitionBy(F.lit(0))).orderBy("_b")
     offsets = sizes.withColumn("_off", F.sum("_bn").over(w_off) - F.col("_bn")).drop("_bn")
-    offsets = F.broadcast(offsets) if buckets * 64 <= 1_000_000 else offsets
+    offsets = offsets.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_off")
+    same = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]  # null is a stratum too
     w = Window.partitionBy(*keys).orderBy("_h", *value_cols)
     ranked = hashed.withColumn("_r", F.row_number().over(w))
-    out = ranked.join(offsets, keys).withColumn(RANK, F.col("_off") + F.col("_r"))
+    out = ranked.join(offsets, same).withColumn(RANK, F.col("_off") + F.col("_r"))
     return out.select(*df.columns, RANK)
 
 

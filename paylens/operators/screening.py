@@ -97,9 +97,9 @@ def pseudo_r2_row(spark: SparkSession, fit: dict) -> DataFrame:
 
 
 def vif_values(df: DataFrame, features: list[str]) -> dict[str, float | None]:
-    """VIF of each feature on the others: diag of the inverse correlation matrix.
+    """VIF of each feature on the others, from their correlation matrix.
 
-    A constant feature or an exactly collinear set gives None (infinite).
+    A constant feature, or one that the others determine exactly, gives None (infinite).
     """
     if len(features) == 1:
         return {features[0]: 1.0}
@@ -115,16 +115,12 @@ def vif_values(df: DataFrame, features: list[str]) -> dict[str, float | None]:
         else:
             r[i, j] = row["r"]
     out: dict[str, float | None] = {}
-    try:
-        cond = np.linalg.cond(r)
-        inv = np.linalg.inv(r) if cond < 1e14 else None
-    except np.linalg.LinAlgError:
-        inv = None
     for c, i in idx.items():
-        if c in bad or inv is None or inv[i, i] <= 0:
-            out[c] = None
-        else:
-            out[c] = float(inv[i, i])
+        others = [j for o, j in idx.items() if j != i and o not in bad]
+        # 1 - R^2 of the feature on the others; the pseudo-inverse copes with others that
+        # depend on each other, so one collinear pair leaves the rest finite.
+        left = 1 - r[i, others] @ np.linalg.pinv(r[np.ix_(others, others)], rcond=1e-10, hermitian=True) @ r[others, i]
+        out[c] = None if c in bad or left < 1e-10 else float(max(1.0, 1 / left))
     return out
 
 

@@ -109,8 +109,6 @@ def midranks(counts: DataFrame, key: str = "feature", value: str = "v", weight:
     sizes = b.groupBy(key, "_b").agg(F.sum(weight).alias("_bw"))
     offsets = sizes.withColumn("_off", F.sum("_bw").over(Window.partitionBy(key).orderBy("_b")) - F.col("_bw"))
     offsets = offsets.drop("_bw")
-    if buckets * 8 <= 1_000_000:
-        offsets = F.broadcast(offsets)
     j = b.join(offsets, [key, "_b"])
     run = F.sum(weight).over(Window.partitionBy(key, "_b").orderBy(value)
                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -131,7 +129,7 @@ def mann_whitney(card_cash: DataFrame, features: list[str] = NUM, label: str = L
     """Rank-sum U of card vs cash with tie-corrected normal z and two-sided p."""
     ranked = midranks(_value_counts(card_cash, features, label, [CARD, CASH]))
     agg = ranked.groupBy("feature").agg(
-        F.sum("c0").alias("na"), F.sum("c1").alias("nb"),
+        F.sum("c0").alias("na"), F.sum("c1").alias("nb"), F.count(F.lit(1)).alias("values"),
         F.sum(F.col("c0") * F.col("midrank")).alias("ra"),
         F.sum(F.pow(F.col("t").cast("double"), 3) - F.col("t")).alias("tie"),
     )
@@ -139,7 +137,7 @@ def mann_whitney(card_cash: DataFrame, features: list[str] = NUM, label: str = L
     n = na + nb
     u = F.col("ra") - na * (na + 1) / 2
     sigma = F.sqrt(na * nb / 12.0 * ((n + 1) - F.col("tie") / (n * (n - 1))))
-    z = F.when(sigma > 0, (F.greatest(u, na * nb - u) - na * nb / 2.0 - 0.5) / sigma)
+    z = F.when((F.col("values") > 1) & (sigma > 0), (F.greatest(u, na * nb - u) - na * nb / 2.0 - 0.5) / sigma)
     out = agg.select("feature", F.col("na").cast("bigint").alias("n_card"), F.col("nb").cast("bigint").alias("n_cash"),
                      u.alias("u"), z.alias("z"))
     return out.withColumn("p", F.when(F.col("z").isNotNull(), F.least(F.lit(1.0), 2 * normal_upper(F.col("z")))))
@@ -152,7 +150,7 @@ def kruskal_wallis(clean: DataFrame, features: list[str] = NUM, label: str = LAB
     groups = groups or [CLASS_NAMES[k] for k in sorted(CLASS_NAMES)]
     ranked = midranks(_value_counts(clean, features, label, groups))
     agg = ranked.groupBy("feature").agg(
-        F.sum("t").alias("n"),
+        F.sum("t").alias("n"), F.count(F.lit(1)).alias("values"),
         *[F.sum(f"c{i}").alias(f"n{i}") for i in range(len(groups))],
         *[F.sum(F.col(f"c{i}") * F.col("midrank")).alias(f"r{i}") for i in range(len(groups))],
         F.sum(F.pow(F.col("t").cast("double"), 3) - F.col("t")).alias("tie"),
@@ -166,7 +164,7 @@ def kruskal_wallis(clean: DataFrame, features: list[str] = NUM, label: str = LAB
         k = k + F.when(ni > 0, 1).otherwise(0)
     h0 = 12.0 / (n * (n + 1)) * s - 3 * (n + 1)
     denom = 1 - F.col("tie") / (n * n * n - n)
-    h = F.when(denom > 0, h0 / denom)
+    h = F.when((F.col("values") > 1) & (denom > 0), h0 / denom)
     out = agg.select("feature", F.col("n").cast("bigint").alias("n"), h.alias("h"), (k - 1).cast("int").alias("df"))
     return out.withColumn("p", F.when(F.col("h").isNotNull() & (F.col("df") > 0),
                                       chi2_pvalue(F.col("h"), F.col("df"))))
@@ -279,8 +277,11 @@ SWEEP_SIZES = [30, 100, 500, 2000, 10_000, 100_000]
 
 def sample_size_sweep(card_cash: DataFrame, feature: str = "fare_amount", sizes: list[int] = SWEEP_SIZES,
                       seed: int = SEED, label: str = LABEL) -> DataFrame:
-    """Welch p and Cohen's d of ``feature`` on n seeded rows per class, for growing n."""
-    rows = card_cash.select(F.col(feature).cast("double").alias("x"), F.col(label))
+    """Welch p and Cohen's d of ``feature`` on n seeded rows per class, for growing n.
+
+    Whole rows are ranked, so trips with equal values are drawn independently.
+    """
+    rows = card_cash.withColumn("x", F.col(feature).cast("double"))
     counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
     n_card, n_cash = counts.get(CARD, 0), counts.get(CASH, 0)
     cap = min(n_card, n_cash)
@@ -289,7 +290,7 @@ def sample_size_sweep(card_cash: DataFrame, feature: str = "fare_amount", sizes:
         n = min(n, cap)
         if n > 0 and n not in wanted:
             wanted.append(n)
-    ranked = hash_rank(rows, seed, strata=[label], salt="sweep")
+    ranked = hash_rank(rows, seed, strata=[label], salt="sweep").select("x", label, RANK)
     aggs = []
     for i, n in enumerate(wanted):
         for g, tag in ((CARD, "a"), (CASH, "b")):

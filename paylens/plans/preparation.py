@@ -6,22 +6,26 @@ Each job takes a session and the folder that holds the tables, and returns a Dat
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paylens.operators import cleaning
 from paylens.session import scratch_path
 from paylens.sources import read_trips, write_parquet
+from paylens.sources.tables import table_path
 
 
 CLEAN_TABLE_CONF = "paylens.cleanTable.path"
 PREPARED_PREFIX = "paylens.preparedClean."
 
 
-def _prepared_key(folder: str) -> str:
-    """Session setting that names the clean table last prepared from ``folder``."""
-    return PREPARED_PREFIX + hashlib.sha1(os.path.normpath(folder).encode("utf-8")).hexdigest()[:16]
+def _prepared_key(spark: SparkSession, folder: str) -> str:
+    """Session setting that names the clean table prepared from the present trips of ``folder``:
+    it changes with the names, sizes and change times of their files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, "trips"))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    state = [folder, *sorted(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}" for f in files)]
+    return PREPARED_PREFIX + hashlib.sha1("\n".join(state).encode("utf-8")).hexdigest()[:16]
 
 
 def clean_table(spark: SparkSession, folder: str, keep_id: bool = False) -> DataFrame:
@@ -45,12 +49,18 @@ def card_cash_table(spark: SparkSession, folder: str, keep_id: bool = False) ->
 def prepare_clean_trips(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
     """Clean the raw trips, write C as Parquet (replacing an older copy), return it.
 
+    The rule funnel is written beside it (``<path>-funnel``), and columns that the study has
+    not reviewed are warned about.
+
     The write cuts the lineage: later jobs read the stored table instead of recomputing
     the deduplication.
     """
     path = output_path or scratch_path(spark, "clean_trips")
-    write_parquet(cleaning.clean_trips(read_trips(spark, folder)), path)
-    spark.conf.set(_prepared_key(folder), path)
+    cleaning.unreviewed_columns(spark.read.parquet(table_path(folder, "trips")))
+    raw = read_trips(spark, folder)
+    write_parquet(cleaning.clean_trips(raw), path)
+    write_parquet(cleaning.filter_funnel(raw), f"{path}-funnel")
+    spark.conf.set(_prepared_key(spark, folder), path)
     return spark.read.parquet(path)
 
 
@@ -60,9 +70,8 @@ def stored_clean_table(spark: SparkSession, folder: str) -> DataFrame:
     Jobs that pass over C several times (counts, ranks, fits) read the stored copy, which
     also survives the loss of executors without recomputing the deduplication. The
     session remembers the copy it prepared for each input folder, so later jobs of the
-    same session read it instead of writing another one; like Spark's table cache, the
-    session treats its input folders as fixed (run :func:`prepare_clean_trips` again
-    after the trips change).
+    same session read it instead of writing another one; the
+    session prepares a new copy when the files of the trips have changed.
     """
     return spark.read.parquet(stored_clean_path(spark, folder))
 
@@ -70,11 +79,11 @@ def stored_clean_table(spark: SparkSession, folder: str) -> DataFrame:
 def stored_clean_path(spark: SparkSession, folder: str) -> str:
     """Where the stored C of ``folder`` is: the configured table, the one this session
     prepared, or a newly prepared one."""
-    stored = spark.conf.get(CLEAN_TABLE_CONF, None) or spark.conf.get(_prepared_key(folder), None)
+    stored = spark.conf.get(CLEAN_TABLE_CONF, None) or spark.conf.get(_prepared_key(spark, folder), None)
     if stored:
         return stored
     prepare_clean_trips(spark, folder)
-    return spark.conf.get(_prepared_key(folder))
+    return spark.conf.get(_prepared_key(spark, folder))
 
 
 def stored_card_cash_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -102,16 +102,15 @@ def encoded_features(spark: SparkSession, folder: str, card_cash: DataFrame | No
 
 
 def target_encode_oof(spark: SparkSession, folder: str) -> DataFrame:
-    return encoded_features(spark, folder).select("PULocationID", "DOLocationID", LABEL, "fold",
-                                                  "pu_te", "do_te", "route_te")
-
-
-BUILD_FEATURES_VIEW = ["log_dist", "log_fare", "log_dur", "fare_per_mile", "is_airport", "PULocationID",
-                       "DOLocationID", LABEL, "is_cash", "pu_te", "do_te", "route_te"]
+    """Every card and cash trip with its columns, its fold and its three encodings."""
+    own = stored_card_cash_table(spark, folder).columns
+    feats = encoded_features(spark, folder)
+    return feats.select(*[c for c in own if c in feats.columns], "fold", "pu_te", "do_te", "route_te")
 
 
 def build_features(spark: SparkSession, folder: str) -> DataFrame:
-    return encoded_features(spark, folder).select(*BUILD_FEATURES_VIEW)
+    """Every screening feature of every card and cash trip, with the encodings."""
+    return encoded_features(spark, folder).drop("fold")
 
 
 def export_feature_sets(spark: SparkSession, folder: str, output_root: str | None = None,

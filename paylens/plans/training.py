@@ -18,16 +18,7 @@ from paylens.session import scratch_path
 from paylens.sources import read_run_log, write_parquet
 from paylens.trips import CLASS_NAMES, CLEAN_COLUMNS, LABEL, NUM, SEED, TEST_SHARE, TUNING_ROWS
 
-# A small search budget for the registered tuning jobs, so that one run stays within
-# minutes on a single machine; the library defaults are the study's full ranges.
-QUICK_SPACE = {
-    "stochastic_boosting": {"n_estimators": ("int", 10, 30), "learning_rate": ("log", 0.05, 0.3),
-                            "max_depth": ("int", 3, 6), "subsample": ("float", 0.6, 1.0),
-                            "colsample_bytree": ("float", 0.6, 1.0), "min_child_weight": ("int", 1, 10)},
-    "boosted_trees": {"n_estimators": ("int", 10, 30), "learning_rate": ("log", 0.05, 0.3), "max_depth": ("int", 3, 6)},
-    "logistic": {"C": ("log", 0.01, 10.0)},
-}
-QUICK_TRIALS = 2
+TRIALS = 20
 FAMILIES = ["stochastic_boosting", "boosted_trees", "logistic"]
 
 
@@ -138,11 +129,11 @@ def cross_validate(spark: SparkSession, folder: str, family: str = "logistic", p
     return TR.cross_validate(tuning_rows(spark, folder), family, params or {"C": 1.0})
 
 
-def tune_models(spark: SparkSession, folder: str, trials: int = QUICK_TRIALS, space: dict | None = None) -> DataFrame:
-    return TR.tune(tuning_rows(spark, folder), FAMILIES, trials, SEED, 3, space or QUICK_SPACE)
+def tune_models(spark: SparkSession, folder: str, trials: int = TRIALS, space: dict | None = None) -> DataFrame:
+    return TR.tune(tuning_rows(spark, folder), FAMILIES, trials, SEED, 3, space or TR.SEARCH_SPACE)
 
 
-def fit_and_evaluate(spark: SparkSession, folder: str, trials: int = 1, space: dict | None = None,
+def fit_and_evaluate(spark: SparkSession, folder: str, trials: int = TRIALS, space: dict | None = None,
                      log_path: str | None = None, model_path: str | None = None) -> dict:
     """Tune, refit the best on all training rows, evaluate, save, verify the reload, log the run.
 
@@ -151,7 +142,7 @@ def fit_and_evaluate(spark: SparkSession, folder: str, trials: int = 1, space: d
     """
     train, test = labelled_split(spark, folder)
     rows = S.stratified_kfold(S.stratified_subsample(train, TUNING_ROWS, SEED), 3, SEED).cache()
-    trials_df = TR.tune(rows, FAMILIES, trials, SEED, 3, space or QUICK_SPACE).cache()
+    trials_df = TR.tune(rows, FAMILIES, trials, SEED, 3, space or TR.SEARCH_SPACE).cache()
     best = trials_df.filter("is_best").first()
     params = json.loads(best["params"])
     model = TR.fit_chain(train, best["family"], params)
@@ -180,7 +171,7 @@ def fit_and_evaluate(spark: SparkSession, folder: str, trials: int = 1, space: d
             "n_train": n_train, "log_path": log_path}
 
 
-def train_payment_model(spark: SparkSession, folder: str, trials: int = 1, space: dict | None = None,
+def train_payment_model(spark: SparkSession, folder: str, trials: int = TRIALS, space: dict | None = None,
                         log_path: str | None = None, model_path: str | None = None) -> DataFrame:
     """Per-class test scores of the tuned, refitted, saved and logged payment model."""
     return fit_and_evaluate(spark, folder, trials, space, log_path, model_path)["report"]

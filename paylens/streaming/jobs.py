@@ -20,11 +20,11 @@ from paylens.trips import RAW_COLUMNS, RAW_SCHEMA
 
 
 def _source(spark: SparkSession, path: str, schema, max_files: int) -> DataFrame:
-    """A file stream over ``path``: a folder, or ``folder/name`` to take only files named so."""
-    import os
+    """A file stream over ``path``: a folder of files, or one file."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-    if os.path.splitext(path)[1] == ".parquet":
-        folder, name = os.path.split(path)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isFile():
+        folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
@@ -34,7 +34,7 @@ def _run(writer, name: str) -> None:
     q.awaitTermination()
 
 
-def clean_stream(spark: SparkSession, source: str, output: str, checkpoint: str, max_files: int = 1) -> DataFrame:
+def clean_stream(spark: SparkSession, source: str, output: str, checkpoint: str, max_files: int = 1000) -> DataFrame:
     """Append clean rows of newly arrived trip files to ``output``; return the table."""
     raw = normalise_nan(_source(spark, source, RAW_SCHEMA, max_files).select(*RAW_COLUMNS))
     clean = cleaning.clean_deduplicated(raw.dropDuplicates(RAW_COLUMNS))
@@ -43,7 +43,7 @@ def clean_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
     return spark.read.parquet(output)
 
 
-def funnel_stream(spark: SparkSession, source: str, output: str, checkpoint: str, max_files: int = 1) -> DataFrame:
+def funnel_stream(spark: SparkSession, source: str, output: str, checkpoint: str, max_files: int = 1000) -> DataFrame:
     """Keep the seven funnel counts of all trips read so far in ``output``."""
     raw = normalise_nan(_source(spark, source, RAW_SCHEMA, max_files).select(*RAW_COLUMNS))
     counts = cleaning.funnel_counts(raw.dropDuplicates(RAW_COLUMNS))
@@ -59,7 +59,7 @@ def funnel_stream(spark: SparkSession, source: str, output: str, checkpoint: str
 
 
 def run_metrics_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                       max_files: int = 1) -> DataFrame:
+                       max_files: int = 1000) -> DataFrame:
     """Upsert per-run accuracy and macro scores as scored test rows arrive."""
     rows = _source(spark, source, PREDICTIONS_SCHEMA, max_files).dropDuplicates(["run_id", "trip_ref"])
     counts = rows.groupBy("run_id", "actual", "predicted").agg(F.count(F.lit(1)).alias("n"))
@@ -103,7 +103,7 @@ def _cells_from_counts(counts: DataFrame) -> DataFrame:
 
 
 def stage_audit_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                       max_files: int = 1) -> DataFrame:
+                       max_files: int = 1000) -> DataFrame:
     """Merge arriving record versions into the latest-record table and re-audit it."""
     incoming = _source(spark, source, STAGE_RECORDS_SCHEMA, max_files)
     latest_table = VersionedTable(f"{output}/latest")
