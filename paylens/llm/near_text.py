@@ -6,6 +6,10 @@ each chunk is indexed once per symbol it may have wrong. Every pair within that
 shares a key; a pair of similarity 0.8 exceeds it with a probability of about one in 10,000,
 and even then it nearly always shares a key. The full shingle sets confirm every link.
 
+Pairs somewhat below the threshold are common in large groups of edited copies. An odd sketch
+(the parity of the number of shingles in each of 1024 bins) rules most of them out in the join:
+two sketches never differ in more bins than the sets differ in shingles, so no link is lost.
+
 Large groups of copies never give all their pairs. Equal sets are one class. Then each class
 is compared with one pivot that it shares keys with, and the confirmed links are merged into
 components. After that only pairs across components are left to test, which a group that has
@@ -27,6 +31,7 @@ CHUNKS, SYMBOLS = 8, 4  # symbols of a chunk
 DISTANCE = 2 * CHUNKS - 1
 PRINTS = ["n_shingles", "print1", "print2"]
 CHUNK_COLUMNS = [f"chunk{k}" for k in range(CHUNKS)]
+PARITY_COLUMNS = [f"parity{k}" for k in range(16)]
 PER_PIVOT = 512
 
 
@@ -36,9 +41,16 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return [np.unique(shingle_hashes(words[a:b], size)) for a, b in zip(firsts, firsts[1:])]
 
 
+def parities(own: np.ndarray) -> np.ndarray:
+    """The odd sketch of a set of hashes, as 64-bit words."""
+    bins = 64 * len(PARITY_COLUMNS)
+    odd = np.bincount((own % np.uint64(bins)).astype(np.int64), minlength=bins) & 1
+    return np.packbits(odd.astype(np.uint8)).view("<i8")
+
+
 def signatures(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
-    """(id, n_shingles, print1, print2, chunk0 .. chunk7) of every whole text. The two prints
-    tell equal sets."""
+    """(id, n_shingles, print1, print2, chunk0 .. chunk7, parity0 .. parity15) of every whole
+    text. The two prints tell equal sets."""
     count = CHUNKS * SYMBOLS
     odd = mix(np.arange(1, count + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -46,15 +58,17 @@ def signatures(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFr
         sets = shingle_sets(texts, size)
         least = np.full((len(sets), count), np.uint64(2**64 - 1))
         prints = np.zeros((len(sets), 2), dtype=np.uint64)
+        sketches = np.zeros((len(sets), len(PARITY_COLUMNS)), dtype=np.int64)
         for k, own in enumerate(sets):
             for at in range(0, len(own), 4096):
                 np.minimum(least[k], (own[at : at + 4096, None] * odd).min(axis=0), out=least[k])
             prints[k] = mix(own).sum(), mix(own ^ odd[0]).sum()
+            sketches[k] = parities(own)
         symbols = np.ascontiguousarray((mix(least) >> np.uint64(48)).astype("<u2")).view("<i8")
         return [pa.array([len(s) for s in sets], pa.int64()), *(pa.array(prints[:, k].view(np.int64)) for k in (0, 1)),
-                *(pa.array(np.ascontiguousarray(symbols[:, k])) for k in range(CHUNKS))]
+                *(pa.array(np.ascontiguousarray(x[:, k])) for x in (symbols, sketches) for k in range(x.shape[1]))]
 
-    added = T.StructType([T.StructField(c, T.LongType()) for c in PRINTS + CHUNK_COLUMNS])
+    added = T.StructType([T.StructField(c, T.LongType()) for c in PRINTS + CHUNK_COLUMNS + PARITY_COLUMNS])
     return map_texts(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), sign, added, "text", ["id"])
 
 
@@ -84,6 +98,13 @@ def within_distance(left: str, right: str) -> Column:
     return first & (sum(counts) <= DISTANCE)
 
 
+def may_link(left: str, right: str, percent: int) -> Column:
+    """False only for pairs whose sets differ in too many shingles for a link."""
+    differing = sum(F.bit_count(F.col(f"{left}.{c}").bitwiseXOR(F.col(f"{right}.{c}"))) for c in PARITY_COLUMNS)
+    both = F.col(f"{left}.n_shingles") + F.col(f"{right}.n_shingles")
+    return (100 + percent) * differing <= (100 - percent) * both
+
+
 def confirmed(space: Workspace, pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough.
 
@@ -134,7 +155,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signed = space.store(signatures(docs, shingle_words, id_col, text_col), "signatures")
     classes = space.store(signed.where("n_shingles > 0").groupBy(*PRINTS).agg(
-        F.min("id").alias("rep"), *(F.first(c).alias(c) for c in CHUNK_COLUMNS)), "classes")
+        F.min("id").alias("rep"), *(F.first(c).alias(c) for c in CHUNK_COLUMNS + PARITY_COLUMNS)), "classes")
 
     keys = index_keys(classes)
     pivots = keys.groupBy("key").agg(F.min("rep").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -146,16 +167,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     labelled = classes.join(merged.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
         "component", F.coalesce("component", "rep"))
     labelled = space.store(labelled, "labelled")
-    members = index_keys(labelled, "component", *CHUNK_COLUMNS)
-    mixed = index_keys(labelled, "component").groupBy("key").agg(
+    members = index_keys(labelled, "component")
+    mixed = members.groupBy("key").agg(
         F.min(F.struct("rep", "component"))["component"].alias("main"), F.min("component").alias("low"),
         F.max("component").alias("high")).where("low < high").select("key", "main")
-    members = space.store(members.join(mixed, "key"), "members")
+    sketches = labelled.select("rep", "n_shingles", *CHUNK_COLUMNS, *PARITY_COLUMNS)
+    members = space.store(members.join(mixed, "key").join(sketches, "rep"), "members")
     # Every pair across components has a side outside the key's main component.
     x, y = members.where("component <> main").alias("x"), members.alias("y")
     across = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
                      & ((F.col("y.component") == F.col("y.main")) | (F.col("x.rep") < F.col("y.rep")))
-                     & within_distance("x", "y"))
+                     & may_link("x", "y", percent) & within_distance("x", "y"))
               .select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct())
     more = space.store(confirmed(space, across, texts, shingle_words, percent), "confirmed")
     space.drop(members)
