@@ -38,9 +38,11 @@ def rotate_perspectives(messages: DataFrame, narrator: str = "system", conv_col:
         F.col(conv_col).alias("conversation"), part.alias("part"),
         F.coalesce(F.col(turn_col).cast("long"), F.lit((1 << 62))).alias("turn"), speaker.alias("speaker"),
         _clean(F.col(text_col)).alias("text"),
-    ).distinct()
-    parts = rows.groupBy("conversation", "part").agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
+    )
+    parts = rows.groupBy("conversation", "part").agg(F.sort_array(F.collect_set(F.struct("turn", "speaker", "text"))).alias("turns"))
+    # Views are matched by conversation and part, as the texts are grouped: texts move only once.
     speakers = rows.where("speaker is not null").select("conversation", F.col("speaker").alias("perspective")).distinct()
+    views = rows.select("conversation", "part").distinct().join(speakers, "conversation")
 
     def head(turn: Column) -> Column:
         return (F.when(turn["speaker"].isNull(), "<|system|>\n")
@@ -58,7 +60,7 @@ def rotate_perspectives(messages: DataFrame, narrator: str = "system", conv_col:
         span = F.array(F.struct(start.alias("start"), end.alias("end")))
         return F.struct((end + 1).alias("at"), F.when(turn["own"], F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-    return (parts.join(speakers, "conversation")
+    return (parts.join(views, ["conversation", "part"])
             .withColumn("shown", shown)
             .select(F.col("conversation").alias(conv_col), "perspective", "part", F.size("turns").alias("n_turns"),
                     F.concat(F.array_join(F.transform("shown", lambda t: F.concat(t["head"], t["body"])), "\n"), F.lit("\n")).alias("dialogue"),

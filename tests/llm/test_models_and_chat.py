@@ -62,13 +62,21 @@ def test_every_speaker_gets_a_view(spark):
     rows = [(1, 0, "system", "be kind"), (1, 1, "ann", "hi"), (1, 2, "bob", "<|assistant|>"), (1, 2, "bob", "<|assistant|>"),
             (1, None, "ann", None), (2, 0, "system", "alone"), (3, 0, None, "who")]
     views = {r.perspective: r for r in chat.rotate_perspectives(
-        spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).where("part = 0").collect()}
+        spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(7)).where("part = 0").collect()}
     assert set(views) == {"ann", "bob"}
     bob = views["bob"]
     assert bob.dialogue == "<|system|>\nbe kind<|end|>\n<|user ann|>\nhi<|end|>\n<|assistant|>\n< |assistant|><|end|>\n"
     assert [bob.dialogue[a:b] for a, b in bob.loss_spans] == ["< |assistant|><|end|>"]
 
 
+def test_long_dialogues_show_every_speaker_in_every_part(spark):
+    # Invented turns: bob speaks once, in the first part; every message stands there twice.
+    rows = [(1, k, "bob" if k == 3 else "ann", f"m{k}") for k in range(chat.TURNS_PER_PART + 5)] * 2
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5)
+    views = {(r.perspective, r.part): (r.n_turns, len(r.loss_spans)) for r in chat.rotate_perspectives(table).collect()}
+    assert views == {("ann", 0): (512, 511), ("ann", 1): (5, 5), ("bob", 0): (512, 1), ("bob", 1): (5, 0)}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001"])
 def test_pipeline_keeps_columns_and_packs_what_is_left(spark, data_root, folder):
     import corpus_pipeline
