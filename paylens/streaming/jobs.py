@@ -18,6 +18,9 @@ from paylens.sources.tables import PREDICTIONS_SCHEMA, STAGE_RECORDS_SCHEMA, nor
 from paylens.streaming.tables import VersionedTable
 from paylens.trips import RAW_COLUMNS, RAW_SCHEMA
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _source(spark: SparkSession, path: str, schema, max_files: int) -> DataFrame:
     """A file stream over ``path``: a folder of files, or one file."""
@@ -29,8 +32,17 @@ def _source(spark: SparkSession, path: str, schema, max_files: int) -> DataFrame
     return reader.parquet(path)
 
 
-def _run(writer, name: str) -> None:
-    q = writer.trigger(availableNow=True).queryName(name).start()
+def _run(spark: SparkSession, writer, name: str) -> None:
+    """Process all files that are there. Deduplication remembers every row, so state lies on
+    disk (RocksDB), unless the session names another store."""
+    unset = spark.conf.get(STATE_STORE, None) is None
+    if unset:
+        spark.conf.set(STATE_STORE, DISK_STORE)
+    try:
+        q = writer.trigger(availableNow=True).queryName(name).start()
+    finally:
+        if unset:
+            spark.conf.unset(STATE_STORE)
     q.awaitTermination()
 
 
@@ -38,7 +50,7 @@ def clean_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
     """Append clean rows of newly arrived trip files to ``output``; return the table."""
     raw = normalise_nan(_source(spark, source, RAW_SCHEMA, max_files).select(*RAW_COLUMNS))
     clean = cleaning.clean_deduplicated(raw.dropDuplicates(RAW_COLUMNS))
-    _run(clean.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
+    _run(spark, clean.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
          .outputMode("append"), "clean_trips")
     return spark.read.parquet(output)
 
@@ -52,7 +64,7 @@ def funnel_stream(spark: SparkSession, source: str, output: str, checkpoint: str
     def store(batch: DataFrame, batch_id: int) -> None:
         table.write(batch, batch_id)
 
-    _run(counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(store),
+    _run(spark, counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(store),
          "filter_funnel")
     latest = table.latest(spark)
     return cleaning.funnel_rows(latest)
@@ -82,7 +94,7 @@ def run_metrics_stream(spark: SparkSession, source: str, output: str, checkpoint
         merged = new_metrics if prev is None else prev.join(touched, "run_id", "left_anti").unionByName(new_metrics)
         metric_table.write(merged, batch_id)
 
-    _run(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(store),
+    _run(spark, counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(store),
          "run_metrics")
     return metric_table.latest(spark)
 
@@ -118,7 +130,7 @@ def stage_audit_stream(spark: SparkSession, source: str, output: str, checkpoint
                  .unionByName(records.audit_cross_stage(latest))).distinct()
         result_table.write(found, batch_id)
 
-    _run(incoming.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store), "stage_audit")
+    _run(spark, incoming.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store), "stage_audit")
     out = result_table.latest(spark)
     return out if out is not None else spark.createDataFrame([], "run_id string, stage string, rule string")
 
