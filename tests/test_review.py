@@ -61,3 +61,11 @@ def test_streams_read_a_folder_of_files(spark, sf0001, tmp_path):
     for k, name in enumerate(("trips.parquet", "one.parquet")):
         found = streaming.clean_stream(spark, f"{tmp_path}/{name}", f"{tmp_path}/out{k}", f"{tmp_path}/state{k}", max_files=2)
         assert found.count() == whole
+
+
+def test_stream_state_lies_on_disk_and_a_second_run_adds_nothing(spark, sf0001, tmp_path):
+    source, out, state = f"{sf0001}/trips.parquet", f"{tmp_path}/out", tmp_path / "state"
+    first = streaming.clean_stream(spark, source, out, str(state)).count()
+    assert streaming.clean_stream(spark, source, out, str(state)).count() == first > 0
+    assert list(state.glob("state/**/*.sst"))
+    assert spark.conf.get(streaming.STATE_STORE, None) is None
