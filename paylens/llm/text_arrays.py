@@ -124,7 +124,7 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
-def slices(batch: pa.RecordBatch, column: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, limit: int = SEGMENT_BYTES) -> Iterator[pa.RecordBatch]:
     """A batch in runs of rows whose texts take about ``limit`` bytes (one row at least)."""
     _, offsets = text_buffer(batch.column(batch.schema.get_field_index(column)))
     begin = 0

@@ -49,8 +49,10 @@ class ToxicityModel:
         found = self.slots[(hashes & np.uint64(SLOTS - 1)).astype(np.int64)]
         return np.where(self.tags[found] == hashes, found, 0)
 
-    def responses(self, ids: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-        """Per text the largest response of each filter; ``ids`` of all texts lie end to end."""
+    def responses(self, ids: np.ndarray, firsts: np.ndarray,
+                  keep_maps: bool = False) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+        """Per text the largest response of each filter; ``ids`` of all texts lie end to end.
+        The responses at every place, many times the size of the texts, are kept for training only."""
         rows = len(firsts) - 1
         gap = max(WIDTHS)  # unknown words between texts, so no filter spans two of them
         starts = firsts[:-1] + gap * np.arange(rows)
@@ -59,8 +61,9 @@ class ToxicityModel:
         size, all_maps, best = len(padded) - gap, [], []
         for tables, bias in zip(self.tables, self.biases):
             maps = sum(table[padded[k : k + size]] for k, table in enumerate(tables)) + bias
-            all_maps.append(maps)
             best.append(np.maximum.reduceat(maps, starts, axis=0))
+            if keep_maps:
+                all_maps.append(maps)
         return np.concatenate(best, axis=1), all_maps, padded
 
     def scores(self, ids: np.ndarray, firsts: np.ndarray) -> np.ndarray:
@@ -148,7 +151,7 @@ def _fit(sample: list, epochs: int, rng: np.random.Generator, size: int = 8, fil
         for begin in range(0, len(order), batch):
             rows = order[begin : begin + batch]
             firsts = np.concatenate([[0], np.cumsum([len(ids[r]) for r in rows])])
-            best, maps, padded = model.responses(np.concatenate([ids[r] for r in rows]), firsts)
+            best, maps, padded = model.responses(np.concatenate([ids[r] for r in rows]), firsts, keep_maps=True)
             starts = firsts + max(WIDTHS) * np.arange(len(firsts))
             active = np.maximum(best, 0)
             chance = 1 / (1 + np.exp(-np.clip(active @ model.dense + model.offset, -30, 30)))
