@@ -9,6 +9,7 @@ weights were not fitted on; the score itself never sees the language.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -108,6 +109,12 @@ def fit_toxicity(labelled: DataFrame, per_class: int = 4000, epochs: int = 6, te
     return model
 
 
+def _document_counts(texts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct words in ascending order, and how many of the texts hold each."""
+    seen = [np.unique(words) for words in texts]
+    return np.unique(np.concatenate(seen), return_counts=True)
+
+
 def _fit(sample: list, epochs: int, rng: np.random.Generator, size: int = 8, filters: int = 8,
          vocabulary: int = 1 << 15, batch: int = 32, rate: float = 0.02) -> ToxicityModel:
     labels = np.array([x[0] for x in sample], dtype=float)
@@ -119,13 +126,10 @@ def _fit(sample: list, epochs: int, rng: np.random.Generator, size: int = 8, fil
     if not positive or positive == len(sample):
         model.prepare()
         return model
-    seen, owner = [], []
-    for k, (_, _, words) in enumerate(sample):
-        unique = np.unique(words)
-        seen.append(unique)
-        owner.append(np.full(len(unique), labels[k]))
-    words, place, counts = np.unique(np.concatenate(seen), return_inverse=True, return_counts=True)
-    toxic = np.bincount(place, weights=np.concatenate(owner), minlength=len(words))
+    words, counts = _document_counts(x[2] for x in sample)
+    toxic_words, toxic_counts = _document_counts(x[2] for x in sample if x[0])
+    toxic = np.zeros(len(words))
+    toxic[np.searchsorted(words, toxic_words)] = toxic_counts
     base = positive / len(sample)
     share = (toxic + 4 * base) / (counts + 4)  # a few sightings prove little
     odds = np.log(share / (1 - share)) - np.log(base / (1 - base))
@@ -182,8 +186,7 @@ def _calibrate(model: ToxicityModel, sample: list, least: int = 10) -> None:
     """Per language the threshold with the best F1, in the middle of the gap it lies in."""
     if not sample:
         return
-    firsts = np.concatenate([[0], np.cumsum([len(x[2]) for x in sample])])
-    scores = model.scores(model.ids(np.concatenate([x[2] for x in sample])), firsts)
+    scores = np.concatenate([model.scores(model.ids(x[2]), np.array([0, len(x[2])])) for x in sample])
     labels = np.array([x[0] for x in sample])
 
     def best(own: np.ndarray) -> float:
