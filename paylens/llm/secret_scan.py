@@ -7,7 +7,8 @@ scanned in its own row without a shuffle.
 * Random strings: a window slides over every long run of key characters. Its Shannon entropy
   follows from the counts of the one character that enters and the one that leaves. The
   threshold depends on the character class of the run, since 16 symbols can't be as mixed
-  as 64. Runs on the allow list (words, numbers, UUIDs, placeholders) are suppressed.
+  as 64. Runs on the allow list (numbers, UUIDs, alphabets, placeholders) are suppressed, and
+  so are runs of letters that read like words: most of their letter pairs are common ones.
 """
 
 from __future__ import annotations
@@ -32,14 +33,37 @@ HINTS = {
 }
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-# Character classes with the least entropy (bits per character) of a random window.
-CLASSES = ((r"^[0-9a-fA-F]+$", 3.0), (r"^[0-9A-Za-z]+$", 3.6), (r"^[0-9A-Za-z+/_=-]+$", 3.7))
+# Character classes with the least entropy (bits per character) of a random window; about one
+# random window in 200 has less.
+CLASSES = (
+    (r"^[0-9a-fA-F]+$", 3.0),
+    (r"^([a-z+/_=-]+|[A-Z+/_=-]+)$", 3.14),
+    (r"^[A-Za-z+/_=-]+$", 3.52),
+    (r"^([0-9a-z]+|[0-9A-Z]+)$", 3.28),
+    (r"^[0-9A-Za-z]+$", 3.6),
+    (r"^[0-9A-Za-z+/_=-]+$", 3.7),
+)
+# Runs of one case with separators can be keys with a prefix, or titles in a URL. Those that
+# don't read like words have the limit of their letters.
+PREFIXED, PREFIXED_BITS = r"^([0-9a-z+/_=-]+|[0-9A-Z+/_=-]+)$", 3.28
+LETTERS = r"^[A-Za-z+/_=-]+$"
 ALLOWED = (
-    r"^[A-Za-z+/_=-]+$",
     r"^[0-9+/_=-]+$",
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
+    r"^[A-Za-z]*(?i:abcdefghijklm)[A-Za-z]*$",
     r"(?i)example|sample|placeholder|dummy|xxxx",
 )
+# Letter pairs that are common in languages of Latin script, as first letter and followers.
+PAIRS = (
+    "aabcdghilmnoprstu", "baejlru", "caehiklot", "daeiou", "eacdefhilmnprstuxz", "fafiortu", "gaelnrsu",
+    "haeiloru", "icdegjlmnorst", "jaeu", "kaeiot", "laefilostuy", "maemop", "nacdeginostu", "obcdilmnoprstuw",
+    "paefloprt", "qu", "raefgikmnorstuy", "sceiopstu", "taehiorstuyz", "ubcefghilmnprst", "vaei", "waeio",
+    "xct", "yp", "zaiu",
+)
+# A place where two characters meet that are neither such a pair nor two digits.
+ODD_PAIR = r"(?=[a-z0-9]{2})(?![0-9]{2}|" + "|".join(f"{p[0]}[{p[1:]}]" for p in PAIRS) + ")"
+# Odd pairs in a window of random letters: 14 of 19 on average. Words have about 3.
+ODD_PAIRS = 9
 SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string>"
 
 
@@ -99,16 +123,30 @@ def random_part(value: Column, least: Column, window: int = WINDOW) -> Column:
     return F.aggregate(F.when(steps > 0, F.sequence(F.lit(1), steps)).otherwise(F.array().cast("array<int>")), state, slide)
 
 
+def reads_like_words(value: Column, window: int = WINDOW) -> Column:
+    """Whether every window of ``value`` has fewer odd pairs than random letters have."""
+    lower = F.lower(value)
+
+    def odd(part: Column) -> Column:
+        return F.regexp_count(part, F.lit(ODD_PAIR)) >= ODD_PAIRS
+
+    places = F.sequence(F.lit(1), F.greatest(F.length(value) - window + 1, F.lit(1)))
+    return ~(odd(lower) & F.exists(places, lambda i: odd(F.substring(lower, i, F.lit(window)))))
+
+
 def _random_strings(text: Column, known: Column) -> Column:
     """Spans of random-looking strings that no known form covers."""
     runs = _found(text, "entropy", len(KNOWN_FORMS), CANDIDATE, 1, WINDOW)
     suspect = F.filter(runs, lambda r: ~F.exists(F.array(*map(F.lit, ALLOWED)), lambda p: F.regexp(r["value"], p))
+                       & ~(r["value"].rlike(LETTERS) & reads_like_words(r["value"]))
                        & ~F.exists(known, lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
 
     def judged(run):
         least = F.lit(None).cast("double")
         for pattern, bits in reversed(CLASSES):
             least = F.when(run["value"].rlike(pattern), bits).otherwise(least)
+        least = F.when(run["value"].rlike(PREFIXED) & ~reads_like_words(run["value"]),
+                       F.least(least, F.lit(PREFIXED_BITS))).otherwise(least)
         part = random_part(run["value"], least)
         return F.struct(F.when(part["from"] >= 0, run["start"] + part["from"]).alias("start"), run["rank"].alias("rank"),
                         (run["start"] + part["to"]).alias("end"), run["kind"].alias("kind"), run["value"].alias("value"))
