@@ -134,12 +134,27 @@ def reads_like_words(value: Column, window: int = WINDOW) -> Column:
     return ~(odd(lower) & F.exists(places, lambda i: odd(F.substring(lower, i, F.lit(window)))))
 
 
+def _uncovered(run: Column, known: Column) -> Column:
+    """The parts of a run that no known form covers, as an array of SPAN."""
+    def part(start: Column, end: Column) -> Column:
+        value = F.substring(run["value"], start - run["start"] + 1, end - start)
+        span = F.struct(start.alias("start"), run["rank"].alias("rank"), end.alias("end"), run["kind"].alias("kind"), value.alias("value"))
+        return F.when(end - start >= WINDOW, F.array(span)).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+    def cut(state, span):
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
+                        F.concat(state["out"], part(state["at"], span["start"])).alias("out"))
+
+    inside = F.filter(known, lambda k: (k["start"] < run["end"]) & (run["start"] < k["end"]))
+    whole = F.struct(run["start"].alias("at"), F.array().cast(f"array<{SPAN}>").alias("out"))
+    return F.aggregate(inside, whole, cut, lambda s: F.concat(s["out"], part(s["at"], run["end"])))
+
+
 def _random_strings(text: Column, known: Column) -> Column:
-    """Spans of random-looking strings that no known form covers."""
-    runs = _found(text, "entropy", len(KNOWN_FORMS), CANDIDATE, 1, WINDOW)
+    """Spans of random-looking strings outside the known forms, which are sorted by place."""
+    runs = F.flatten(F.transform(_found(text, "entropy", len(KNOWN_FORMS), CANDIDATE, 1, WINDOW), lambda r: _uncovered(r, known)))
     suspect = F.filter(runs, lambda r: ~F.exists(F.array(*map(F.lit, ALLOWED)), lambda p: F.regexp(r["value"], p))
-                       & ~(r["value"].rlike(LETTERS) & reads_like_words(r["value"]))
-                       & ~F.exists(known, lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
+                       & ~(r["value"].rlike(LETTERS) & reads_like_words(r["value"])))
 
     def judged(run):
         least = F.lit(None).cast("double")
