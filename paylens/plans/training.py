@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 
 from pyspark.ml import PipelineModel
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from paylens.operators import sampling as S
 from paylens.operators import training as TR
 from paylens.operators.cleaning import label_codes
+from paylens.plans import preparation
 from paylens.plans.evaluation import append_run_log_row
 from paylens.plans.sampling import split_table
 from paylens.session import scratch_path
@@ -80,10 +82,31 @@ def fit_scoring_chain(spark: SparkSession, folder: str, family: str = "logistic"
     return scored.select(*CLEAN_COLUMNS, "predicted", "p_flex", "p_card", "p_cash")
 
 
-def batch_predict(spark: SparkSession, folder: str, family: str = "logistic") -> DataFrame:
-    """Score every clean row with the chain fitted on the training split."""
+def selected_model(spark: SparkSession, folder: str) -> tuple[str, dict]:
+    """Family and parameters that the full search selects for the trips of ``folder``.
+
+    The search is long, so the session remembers its result for each stored clean table.
+    """
+    table = preparation.stored_clean_path(spark, folder)
+    key = f"paylens.selectedModel.{hashlib.sha256(table.encode()).hexdigest()[:16]}"
+    found = spark.conf.get(key, None)
+    if found is None:
+        best = tune_models(spark, folder).filter("is_best").first()
+        found = json.dumps([best["family"], json.loads(best["params"])])
+        spark.conf.set(key, found)
+    family, params = json.loads(found)
+    return family, params
+
+
+def batch_predict(spark: SparkSession, folder: str, family: str | None = None, params: dict | None = None) -> DataFrame:
+    """Score every clean row with the chain fitted on the training split.
+
+    Without a ``family``, the chain is the one that the full search selects.
+    """
+    if family is None:
+        family, params = selected_model(spark, folder)
     train, test = labelled_split(spark, folder)
-    model = TR.fit_chain(train, family, None)
+    model = TR.fit_chain(train, family, params)
     everything = train.unionByName(test)
     names = F.create_map(*[x for k, v in CLASS_NAMES.items() for x in (F.lit(k), F.lit(v))])
     scored = model.transform(everything)
@@ -111,9 +134,12 @@ def roundtrip_check(spark: SparkSession, model: PipelineModel, test: DataFrame,
         F.raise_error(F.lit("reloaded model predicts differently")).cast("bigint")).alias("n_mismatch"), "ok")
 
 
-def model_roundtrip(spark: SparkSession, folder: str, family: str = "logistic") -> DataFrame:
+def model_roundtrip(spark: SparkSession, folder: str, family: str | None = None, params: dict | None = None) -> DataFrame:
+    """Save and reload the fitted chain (by default the one that the full search selects) and compare predictions."""
+    if family is None:
+        family, params = selected_model(spark, folder)
     train, test = labelled_split(spark, folder)
-    model = TR.fit_chain(train, family, None)
+    model = TR.fit_chain(train, family, params)
     return roundtrip_check(spark, model, test, scratch_path(spark, "roundtrip_model"))
 
 

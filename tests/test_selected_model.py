@@ -1,0 +1,23 @@
+"""Scoring jobs use the model that the search selects."""
+
+import json
+
+from paylens.plans import training
+
+
+def test_scoring_and_round_trip_fit_the_selected_model(spark, sf0001, monkeypatch):
+    searches, fits = [], []
+    fit = training.TR.fit_chain
+
+    def search(rows, families, trials, seed, folds, space):
+        # Stands in for the long search, with a made-up result.
+        searches.append((families, trials, folds, space))
+        return spark.createDataFrame([("logistic", json.dumps({"C": 0.05}), True), ("boosted_trees", "{}", False)],
+                                     "family string, params string, is_best boolean")
+
+    monkeypatch.setattr(training.TR, "tune", search)
+    monkeypatch.setattr(training.TR, "fit_chain", lambda train, *how: fits.append(how) or fit(train, *how))
+    assert training.batch_predict(spark, sf0001).count() > 0
+    assert training.model_roundtrip(spark, sf0001).first()["ok"]
+    assert fits == [("logistic", {"C": 0.05})] * 2
+    assert searches == [(training.FAMILIES, 20, 3, training.TR.SEARCH_SPACE)]
