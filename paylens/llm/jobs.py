@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from paylens.llm import (
     chat,
+    common_lines,
     contamination,
+    infill,
     near_text,
     near_vectors,
     packing,
@@ -116,3 +118,22 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of at most 2048 tokens."""
     cut = packing.pieces(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
     return packing.pack(spark, cut)
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text: where it was cut, a digest of the text, and
+    one of the text restored from it."""
+    cut = infill.fill_in_middle(read_table(spark, folder, "documents"), keep=["doc_id"])
+    back = infill.restore(cut)
+
+    def digest(text: str) -> Column:
+        return F.sha2(F.col(text).cast("binary"), 256)
+
+    return back.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+                       digest("infill").alias("output_sha256"), digest("restored").alias("restored_sha256"))
+
+
+def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document, how many of them five or more documents share, and a digest of the rest."""
+    cleaned = common_lines.drop_common_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ class Workspace:
         self.spark = spark
         self.path = scratch_path(spark, name)
         self.made: list[tuple[DataFrame, str]] = []
+        self.tables: dict[str, str] = {}
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.path}/{len(self.made):03d}-{name}"
@@ -30,10 +33,30 @@ class Workspace:
         self.made.append((stored, path))
         return stored
 
+    def store_sorted(self, df: DataFrame, name: str, key: str) -> DataFrame:
+        """As ``store``, but in buckets by ``key`` and sorted within each. Joins on the key read
+        this table in place: only the other side is exchanged."""
+        path = f"{self.path}/{len(self.made):03d}-{name}"
+        table = f"{name}_{uuid.uuid4().hex}"
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        df.write.format("parquet").bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table)
+        stored = self.spark.table(table)
+        self.made.append((stored, path))
+        self.tables[path] = table
+        return stored
+
+    def files_of(self, df: DataFrame) -> DataFrame:
+        """A stored table read as plain files. Unions need this: Spark 4.1 takes a union of
+        bucketed tables for bucketed too, and then sums keys in the wrong place."""
+        path = next(path for stored, path in self.made if stored is df)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def drop(self, df: DataFrame) -> None:
         """Delete the files of a table that this workspace stored and nothing reads any more."""
         for stored, name in self.made:
             if stored is df:
+                if name in self.tables:
+                    self.spark.sql(f"DROP TABLE IF EXISTS {self.tables.pop(name)}")
                 path = self.spark._jvm.org.apache.hadoop.fs.Path(name)
                 path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 

@@ -154,12 +154,13 @@ class Shared:
         return self.opened
 
 
-def map_texts(docs, compute, added, text_col: str = "text", keep: list[str] | None = None):
+def map_texts(docs, compute, added, text_col: str = "text", keep: list[str] | None = None, also: tuple = ()):
     """``docs`` with columns computed from the texts, in one pass without a shuffle.
 
     ``compute(texts)`` takes an Arrow array of texts and returns one Arrow array (or list) per
     field of ``added``. ``keep`` names the columns to return, all by default; a kept column
-    with the name of an added one is replaced.
+    with the name of an added one is replaced. The values of the columns ``also`` are passed to
+    ``compute`` as further Arrow arrays.
     """
     from pyspark.sql import types as T
 
@@ -172,7 +173,8 @@ def map_texts(docs, compute, added, text_col: str = "text", keep: list[str] | No
     def run(batches):
         for whole in batches:
             for batch in slices(whole, text_col):
-                new = [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(batch.column(at))]
+                arguments = [batch.column(at), *batch.columns[len(source) :]]
+                new = [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(*arguments)]
                 yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *new], names=schema.names)
 
-    return docs.select(*source).mapInArrow(run, schema)
+    return docs.select(*source, *(c.alias(f"argument {k}") for k, c in enumerate(also))).mapInArrow(run, schema)
