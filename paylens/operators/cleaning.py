@@ -115,7 +115,7 @@ def label_names(code: str | Column = "payment_type") -> Column:
     return F.try_element_at(F.create_map(*pairs), c.cast("bigint"))
 
 
-def clean_deduplicated(d: DataFrame, keep_id: bool = False) -> DataFrame:
+def clean_deduplicated(d: DataFrame, keep_id: bool = False, keep_pickup: bool = False) -> DataFrame:
     """Rules, derived columns and labels applied to rows already unique in all raw columns."""
     if keep_id:
         d = d.withColumn("trip_id", F.xxhash64(*RAW_COLUMNS))
@@ -137,28 +137,35 @@ def clean_deduplicated(d: DataFrame, keep_id: bool = False) -> DataFrame:
     ]
     if keep_id:
         cols.append(F.col("trip_id"))
+    if keep_pickup:
+        cols.append(F.col("tpep_pickup_datetime").alias("pickup_time"))
     return kept.select(*cols).dropna(subset=CLEAN_COLUMNS)
 
 
-def clean_trips(raw: DataFrame, keep_id: bool = False) -> DataFrame:
+def clean_trips(raw: DataFrame, keep_id: bool = False, keep_pickup: bool = False) -> DataFrame:
     """The clean feature table C (12 columns, no nulls) from the raw trips.
 
     With ``keep_id`` a ``trip_id`` column is kept: a 64-bit hash of all raw columns,
-    computed after deduplication, which identifies a raw trip in later joins.
+    computed after deduplication, which identifies a raw trip in later joins. With
+    ``keep_pickup`` the pickup time stays, as ``pickup_time``.
     """
     unreviewed_columns(raw)
-    return clean_deduplicated(dedup_rows(raw.select(*RAW_COLUMNS)), keep_id)
+    return clean_deduplicated(dedup_rows(raw.select(*RAW_COLUMNS)), keep_id, keep_pickup)
 
 
-def funnel_counts(deduplicated: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
-    """One row: n0 = rows, n<i> = rows passing rules 1..i (one aggregate pass)."""
-    d = with_duration(deduplicated)
+def rule_counts(rules: list[Rule] = RULES) -> list[Column]:
+    """Aggregates over deduplicated rows with their duration: n0 = rows, n<i> = rows passing rules 1..i."""
     running = F.lit(True)
     counts = [F.count(F.lit(1)).alias("n0")]
     for r in rules:
         running = running & r.keep_expr()
         counts.append(F.count_if(running).alias(f"n{r.step}"))
-    return d.agg(*counts)
+    return counts
+
+
+def funnel_counts(deduplicated: DataFrame, rules: list[Rule] = RULES, extra: list[Column] | None = None) -> DataFrame:
+    """One row with :func:`rule_counts` and any ``extra`` aggregates (one pass)."""
+    return with_duration(deduplicated).agg(*rule_counts(rules), *(extra or []))
 
 
 def funnel_rows(counts: DataFrame, rules: list[Rule] = RULES) -> DataFrame:

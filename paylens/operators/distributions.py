@@ -20,26 +20,31 @@ from paylens.operators.cleaning import CARD_CASH_SQL, CLEAN_TRIPS_SQL
 from paylens.trips import CASH, DISTANCE_EDGES, JFK, LABEL, NUM, RAW_COLUMNS
 
 
-def equal_width_histogram(long: DataFrame, value: str, n_bins: int, group_cols: list[str]) -> DataFrame:
+def equal_width_histogram(long: DataFrame, value: str, n_bins: int, group_cols: list[str],
+                          widen: bool = False) -> DataFrame:
     """n_bins equal-width bins from each group's min to max: [lo, hi), the last closed.
 
-    When a group's values are all equal, bin 1 is [v - 0.5, v + 0.5] and holds them.
+    When a group's values are all equal, bin 1 is [v - 0.5, v + 0.5] and holds them; with
+    ``widen``, all bins share that range instead and the middle one, from v on, holds them.
     Returns group columns, bin, lo, hi, n (zeros included).
     """
     v = F.col(value)
     vals = long.filter(v.isNotNull())
     stats = vals.groupBy(*group_cols).agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(n_bins))
-    b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
+    b = F.when(F.col("_hi") == F.col("_lo"), F.lit(n_bins // 2 + 1 if widen else 1)).otherwise(
         F.least(F.floor((v - F.col("_lo")) / width) + 1, F.lit(n_bins))
     ).cast("int")
     counts = vals.join(F.broadcast(stats), group_cols).groupBy(*group_cols, b.alias("bin")).agg(
         F.count(F.lit(1)).alias("n"))
     grid = stats.select(*group_cols, "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(n_bins))).alias("bin"))
     same = F.col("_hi") == F.col("_lo")
-    lo = F.when(same, F.when(F.col("bin") == 1, F.col("_lo") - 0.5).otherwise(F.col("_lo") + 0.5)).otherwise(
-        F.col("_lo") + (F.col("bin") - 1) * width)
-    hi = F.when(same, F.col("_lo") + 0.5).when(F.col("bin") == n_bins, F.col("_hi")).otherwise(
+    single_lo = F.when(F.col("bin") == 1, F.col("_lo") - 0.5).otherwise(F.col("_lo") + 0.5)
+    single_hi = F.col("_lo") + 0.5
+    if widen:
+        single_lo, single_hi = (F.col("_lo") + (F.col("bin") - k - n_bins // 2) / F.lit(float(n_bins)) for k in (1, 0))
+    lo = F.when(same, single_lo).otherwise(F.col("_lo") + (F.col("bin") - 1) * width)
+    hi = F.when(same, single_hi).when(F.col("bin") == n_bins, F.col("_hi")).otherwise(
         F.col("_lo") + F.col("bin") * width)
     out = grid.join(counts, group_cols + ["bin"], "left")
     return out.select(*group_cols, "bin", lo.alias("lo"), hi.alias("hi"),
@@ -63,12 +68,14 @@ def histogram_views(raw: DataFrame, caps: dict[str, float] | None = None, n_bins
 
 
 def zone_rate_histogram(raw: DataFrame, min_n: int = 200, n_bins: int = 40) -> DataFrame:
-    """Histogram of cash percent over pickup zones with at least ``min_n`` raw rows."""
+    """Histogram of cash percent over pickup zones with at least ``min_n`` raw rows.
+
+    When all zones have the same percentage, the bins share one point around it."""
     zones = raw.groupBy("PULocationID").agg(
         F.count(F.lit(1)).alias("n"),
         (F.lit(100.0) * F.avg((F.col("payment_type") == 2).cast("double"))).alias("cash_pct"),
     ).filter(F.col("n") >= min_n)
-    h = equal_width_histogram(zones.withColumn("_g", F.lit(1)), "cash_pct", n_bins, ["_g"])
+    h = equal_width_histogram(zones.withColumn("_g", F.lit(1)), "cash_pct", n_bins, ["_g"], widen=True)
     return h.select("bin", "lo", "hi", F.col("n").alias("n_zones"))
 
 
@@ -83,7 +90,7 @@ def class_density(clean: DataFrame, features: tuple = ("trip_distance", "fare_am
     stats = vals.groupBy("feature").agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"))
     sizes = vals.groupBy("feature", label).agg(F.count(F.lit(1)).alias("_size"))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(n_bins))
-    b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
+    b = F.when(F.col("_hi") == F.col("_lo"), F.lit(n_bins // 2 + 1 if widen else 1)).otherwise(
         F.least(F.floor((v - F.col("_lo")) / width) + 1, F.lit(n_bins))).cast("int")
     counts = vals.join(F.broadcast(stats), "feature").groupBy("feature", label, b.alias("bin")).agg(
         F.count(F.lit(1)).alias("n"))
@@ -299,7 +306,12 @@ def feature_shape_summary(features: DataFrame, columns: list[str], label: str =
 _C = f"WITH c AS ({CLEAN_TRIPS_SQL})"
 
 
-def _hist_sql(long_sql: str, groups: list[str], n_bins: int, value: str = "v", count_name: str = "n") -> str:
+def _hist_sql(long_sql: str, groups: list[str], n_bins: int, value: str = "v", count_name: str = "n",
+              widen: bool = False) -> str:
+    single, lo_, hi_ = 1, "CASE WHEN g.bin = 1 THEN lo_ - 0.5 ELSE lo_ + 0.5 END", "lo_ + 0.5"
+    if widen:
+        single = n_bins // 2 + 1
+        lo_, hi_ = (f"lo_ + (g.bin - {k}) / {float(n_bins)}" for k in (single, single - 1))
     g = ", ".join(groups)
     on = " AND ".join(f"s.{x} = l.{x}" for x in groups)
     on2 = " AND ".join(f"g.{x} = k.{x}" for x in groups)
@@ -307,14 +319,14 @@ def _hist_sql(long_sql: str, groups: list[str], n_bins: int, value: str = "v", c
 l AS ({long_sql}),
 s AS (SELECT {g}, min({value}) AS lo_, max({value}) AS hi_ FROM l WHERE {value} IS NOT NULL GROUP BY {g}),
 k AS (SELECT {", ".join("l." + x for x in groups)},
-             CAST(CASE WHEN hi_ = lo_ THEN 1 ELSE least(floor((l.{value} - lo_) / ((hi_ - lo_) / {float(n_bins)})) + 1,
+             CAST(CASE WHEN hi_ = lo_ THEN {single} ELSE least(floor((l.{value} - lo_) / ((hi_ - lo_) / {float(n_bins)})) + 1,
                   {n_bins}) END AS INTEGER) AS bin, count(*) AS n
       FROM l JOIN s ON {on} WHERE l.{value} IS NOT NULL GROUP BY ALL),
 g AS (SELECT {g}, lo_, hi_, CAST(b AS INTEGER) AS bin FROM s, generate_series(1, {n_bins}) t(b))
 SELECT {", ".join("g." + x for x in groups)}, g.bin,
-       CASE WHEN hi_ = lo_ THEN CASE WHEN g.bin = 1 THEN lo_ - 0.5 ELSE lo_ + 0.5 END
+       CASE WHEN hi_ = lo_ THEN {lo_}
             ELSE lo_ + (g.bin - 1) * ((hi_ - lo_) / {float(n_bins)}) END AS lo,
-       CASE WHEN hi_ = lo_ THEN lo_ + 0.5 WHEN g.bin = {n_bins} THEN hi_
+       CASE WHEN hi_ = lo_ THEN {hi_} WHEN g.bin = {n_bins} THEN hi_
             ELSE lo_ + g.bin * ((hi_ - lo_) / {float(n_bins)}) END AS hi,
        CAST(coalesce(k.n, 0) AS BIGINT) AS {count_name}
 FROM g LEFT JOIN k ON {on2} AND g.bin = k.bin
@@ -331,7 +343,7 @@ HISTOGRAM_VIEWS_SQL = "WITH " + _hist_sql(
 
 ZONE_RATE_HISTOGRAM_SQL = "WITH " + _hist_sql(
     "SELECT 1 AS g_, 100.0 * avg(CASE WHEN payment_type = 2 THEN 1.0 ELSE 0.0 END) AS v FROM trips "
-    "GROUP BY PULocationID HAVING count(*) >= 200", ["g_"], 40, count_name="n_zones").replace(
+    "GROUP BY PULocationID HAVING count(*) >= 200", ["g_"], 40, count_name="n_zones", widen=True).replace(
     "SELECT g.g_, g.bin", "SELECT g.bin")
 
 CLASS_HISTOGRAM_SQL = f"""{_C},

@@ -17,8 +17,6 @@ measured their size, and skew handling covers hot zones otherwise.
 
 from __future__ import annotations
 
-import json
-
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -72,21 +70,20 @@ def _by(*cols):
 
 
 def apply_target_encoding(df: DataFrame, table: DataFrame, drop_ids: bool = True) -> DataFrame:
-    """Add pu_te, do_te and route_te from a :func:`target_encode` table."""
+    """Add pu_te, do_te and route_te from a :func:`target_encode` table.
+
+    No row is lost: keys that the table lacks get the prior of their kind, which is null when
+    the table was fitted on no rows at all.
+    """
+    priors = {r["kind"]: r["te"] for r in table.filter(F.col("key").isNull()).select("kind", "te").collect()}
     out = df
     for kind in KINDS:
-        t = table.filter(F.col("kind") == kind)
-        prior = t.filter(F.col("key").isNull()).select(F.col("te").alias(f"_{kind}_prior"))
-        rates = t.filter(F.col("key").isNotNull()).select(F.col("key").alias(f"_{kind}_key"),
-                                                          F.col("te").alias(f"_{kind}_te"))
-        out = (out.withColumn(f"_{kind}_key", key_column(kind))
-               .join(rates, f"_{kind}_key", "left")
-               .join(F.broadcast(prior), how="left")
-               .withColumn(f"{kind}_te", F.coalesce(F.col(f"_{kind}_te"), F.col(f"_{kind}_prior")))
-               .drop(f"_{kind}_key", f"_{kind}_te", f"_{kind}_prior"))
-    if drop_ids:
-        out = out.drop("PULocationID", "DOLocationID")
-    return out
+        rates = table.filter((F.col("kind") == kind) & F.col("key").isNotNull()).select(
+            F.col("key").alias(f"_{kind}_key"), F.col("te").alias(f"_{kind}_te"))
+        out = (out.withColumn(f"_{kind}_key", key_column(kind)).join(rates, f"_{kind}_key", "left")
+               .withColumn(f"{kind}_te", F.coalesce(F.col(f"_{kind}_te"), F.lit(priors.get(kind)).cast("double")))
+               .drop(f"_{kind}_key", f"_{kind}_te"))
+    return out.drop("PULocationID", "DOLocationID") if drop_ids else out
 
 
 # ---------------------------------------------------------------- out-of-fold encoding
@@ -282,11 +279,6 @@ class _EncoderModelReader(MLReader):
         return model.set_lookup(self.sparkSession, f"{path}/lookup")
 
 
-def describe_lookup(model: ZoneRateEncoderModel) -> str:
-    rows = model._lookup(SparkSession.getActiveSession()).count()
-    return json.dumps({"classes": model.classes(), "rows": rows})
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 TARGET_ENCODE_SQL = f"""

@@ -96,6 +96,54 @@ def overall_metrics(predictions: DataFrame) -> DataFrame:
     return overall_from(class_report_from_cells(confusion_matrix(predictions)))
 
 
+def f1_from_counts(correct: Column, predicted: Column, support: Column) -> list[Column]:
+    """Precision, recall and F1 from counts, each 0 where it is undefined."""
+    def share(part: Column, whole: Column, name: str) -> Column:
+        return F.when(whole > 0, part / whole).otherwise(0.0).alias(name)
+
+    return [share(correct, predicted, "precision"), share(correct, support, "recall"),
+            share(2 * correct, predicted + support, "f1")]
+
+
+def label_scores(cells: DataFrame, by: list[str]) -> DataFrame:
+    """Per group and each of the three classes, found or not: label, support, n_predicted,
+    n_correct, precision, recall and F1. ``cells`` holds counts ``n`` by actual and predicted code."""
+    a, p, n = F.col("actual"), F.col("predicted"), F.col("n")
+    agg = cells.groupBy(*by).agg(*[f(c) for c in CODES for f in (
+        lambda c: F.sum(F.when(a == c, n).otherwise(0)).alias(f"support_{c}"),
+        lambda c: F.sum(F.when(p == c, n).otherwise(0)).alias(f"predicted_{c}"),
+        lambda c: F.sum(F.when((a == c) & (p == c), n).otherwise(0)).alias(f"correct_{c}"))])
+    rows = agg.select(*by, F.inline(F.array(*[
+        F.struct(F.lit(CLASS_NAMES[c]).alias("label"), F.col(f"support_{c}").alias("support"),
+                 F.col(f"predicted_{c}").alias("n_predicted"), F.col(f"correct_{c}").alias("n_correct")) for c in CODES])))
+    return rows.select("*", *f1_from_counts(F.col("n_correct"), F.col("n_predicted"), F.col("support")))
+
+
+def cash_threshold_curve(predictions: DataFrame, steps: int = 99) -> DataFrame:
+    """How cash calls trade precision for recall, per run and threshold of 1 to ``steps`` percent.
+
+    Every scored row enters one histogram cell, the highest threshold that its probability
+    reaches as a decimal number; running sums from the top give all thresholds at once.
+    """
+    reached = F.floor(F.coalesce(F.col("p_cash"), F.lit(0.0)).cast("decimal(38,17)") * 100).cast("int")
+    cells = scored_rows(predictions).groupBy("run_id", reached.alias("threshold_pct")).agg(
+        F.count(F.lit(1)).alias("called"), F.count_if(F.col("actual") == 2).alias("cash"),
+        F.count_if(F.col("actual") == 1).alias("card"))
+    none = F.lit(0).cast("bigint")
+    grid = cells.select("run_id").distinct().select(
+        "run_id", F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("threshold_pct"), none, none, none)
+    filled = cells.union(grid).groupBy("run_id", "threshold_pct").agg(*[F.sum(c).alias(c) for c in ("called", "cash", "card")])
+    above = Window.partitionBy("run_id").orderBy(F.col("threshold_pct").desc())
+    curve = filled.select("run_id", "threshold_pct", F.sum("called").over(above).alias("n_called"),
+                          F.sum("cash").over(above).alias("n_correct"), F.sum("card").over(above).alias("card_called_cash"),
+                          F.sum("cash").over(Window.partitionBy("run_id")).alias("support"))
+    curve = curve.filter(F.col("threshold_pct").between(1, steps)).select(
+        "run_id", "threshold_pct", "n_called", "n_correct", "card_called_cash",
+        *f1_from_counts(F.col("n_correct"), F.col("n_called"), F.col("support")))
+    first = F.row_number().over(Window.partitionBy("run_id").orderBy(F.col("f1").desc(), "threshold_pct"))
+    return curve.withColumn("best", first == 1)
+
+
 def majority_baseline(predictions: DataFrame) -> DataFrame:
     """Accuracy and macro F1 of always predicting each run's largest actual class."""
     scored = scored_rows(predictions)
@@ -199,6 +247,21 @@ SELECT run_id, CAST(actual_class AS INTEGER) AS actual_class, CAST(least(floor(p
 FROM l GROUP BY ALL
 """
 
+CASH_THRESHOLD_CURVE_SQL = f"""
+WITH s AS ({_SCORED}),
+c AS (SELECT run_id, CAST(t AS INTEGER) AS threshold_pct,
+             count(*) FILTER (WHERE called) AS n_called, count(*) FILTER (WHERE called AND actual = 2) AS n_correct,
+             count(*) FILTER (WHERE called AND actual = 1) AS card_called_cash, count(*) FILTER (WHERE actual = 2) AS cash
+      FROM (SELECT *, CAST(p_cash AS DECIMAL(18, 6)) >= CAST(t AS DECIMAL(18, 6)) / 100 AS called FROM s, range(1, 100) g(t))
+      GROUP BY ALL),
+f AS (SELECT *, CASE WHEN n_called > 0 THEN n_correct / n_called ELSE 0.0 END AS precision,
+             CASE WHEN cash > 0 THEN n_correct / cash ELSE 0.0 END AS recall,
+             CASE WHEN n_called + cash > 0 THEN 2 * n_correct / (n_called + cash) ELSE 0.0 END AS f1 FROM c)
+SELECT run_id, threshold_pct, n_called, n_correct, card_called_cash, precision, recall, f1,
+       row_number() OVER (PARTITION BY run_id ORDER BY f1 DESC, threshold_pct) = 1 AS best
+FROM f
+"""
+
 RUN_LEADERBOARD_SQL = """
 WITH d AS (SELECT DISTINCT * FROM run_log),
 r AS (SELECT *, row_number() OVER (PARTITION BY best_model ORDER BY test_macro_f1 DESC, run_at DESC, model_path) AS rn,

@@ -25,9 +25,10 @@ from paylens.operators.cleaning import (
     clean_trips,
     dedup_rows,
     filter_funnel,
+    funnel_counts,
     with_duration,
 )
-from paylens.trips import CARD, CASH, CAT, CLASS_NAMES, DROPPED_COLUMNS, FLEX, JFK, LABEL, NUM, RAW_COLUMNS
+from paylens.trips import CARD, CASH, CAT, CLASS_NAMES, CLEAN_COLUMNS, DROPPED_COLUMNS, FLEX, JFK, LABEL, NUM, RAW_COLUMNS
 
 CLASS_ORDER = [CLASS_NAMES[k] for k in sorted(CLASS_NAMES)]
 
@@ -445,31 +446,22 @@ def quality_summary(raw: DataFrame) -> DataFrame:
     )
 
 
-def preprocessing_summary(raw: DataFrame, clean: DataFrame) -> DataFrame:
-    """The preprocessing record computed from the data: shapes, removals, funnel."""
-    n_in = raw.agg(F.count(F.lit(1)).alias("input_rows"))
-    n_out = clean.agg(F.count(F.lit(1)).alias("output_rows"))
-    funnel = filter_funnel(raw).agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("step", "rule", "before_rows", "after_rows", "removed_rows"))),
-            lambda s: F.struct(s["rule"].alias("rule"), s["before_rows"].alias("before_rows"),
-                               s["after_rows"].alias("after_rows"), s["removed_rows"].alias("removed_rows")),
-        ).alias("funnel")
-    )
-    dropped = [c for c in DROPPED_COLUMNS if c in set(raw.columns)]
-    k = F.lit(1)
-    joined = n_in.withColumn("_k", k).join(n_out.withColumn("_k", k), "_k").join(funnel.withColumn("_k", k), "_k")
-    return joined.select(
-        F.col("input_rows").cast("bigint"),
-        F.lit(len(raw.columns)).alias("input_columns"),
-        F.col("output_rows").cast("bigint"),
-        F.lit(len(clean.columns)).alias("output_columns"),
-        (F.col("input_rows") - F.col("output_rows")).alias("removed_row_count"),
-        F.when(F.col("input_rows") == 0, F.lit(0.0))
-        .otherwise(F.round(F.col("output_rows") / F.col("input_rows"), 4)).alias("retention_ratio"),
-        F.lit(len(dropped)).alias("removed_column_count"),
-        "funnel",
-    )
+def preprocessing_summary(raw: DataFrame) -> DataFrame:
+    """The preprocessing record computed from the data in one pass: shapes, removals and the funnel,
+    which starts with the removal of repeated rows."""
+    distinct = raw.select(*RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    counts = funnel_counts(distinct, extra=[F.coalesce(F.sum("_copies"), F.lit(0)).alias("input_rows")])
+    last = F.col(f"n{RULES[-1].step}")
+    steps = [("distinct rows", F.col("input_rows"), F.col("n0"))]
+    steps += [(r.text, F.col(f"n{r.step - 1}"), F.col(f"n{r.step}")) for r in RULES]
+    funnel = F.array(*[F.struct(F.lit(rule).alias("rule"), before.alias("before_rows"), after.alias("after_rows"),
+                                (before - after).alias("removed_rows")) for rule, before, after in steps])
+    return counts.select(
+        "input_rows", F.lit(len(RAW_COLUMNS)).alias("input_columns"),
+        last.alias("output_rows"), F.lit(len(CLEAN_COLUMNS)).alias("output_columns"),
+        (F.col("input_rows") - last).alias("removed_row_count"),
+        F.coalesce(F.round(F.try_divide(last, "input_rows"), 4), F.lit(0.0)).alias("retention_ratio"),
+        F.lit(len(DROPPED_COLUMNS)).alias("removed_column_count"), funnel.alias("funnel"))
 
 
 def missingness_by_class(raw: DataFrame, code: str = "payment_type") -> DataFrame:
@@ -1038,5 +1030,8 @@ SELECT CAST((SELECT count(*) FROM trips) AS BIGINT) AS input_rows, 20 AS input_c
             ELSE round((SELECT count(*) FROM c) / (SELECT count(*) FROM trips), 4) END AS retention_ratio,
        10 AS removed_column_count,
        (SELECT list({{'rule': rule, 'before_rows': before_rows, 'after_rows': after_rows,
-                      'removed_rows': removed_rows}} ORDER BY step) FROM f) AS funnel
+                      'removed_rows': removed_rows}} ORDER BY step)
+        FROM (SELECT * FROM f UNION ALL
+              SELECT 0, 'distinct rows', n, d, n - d
+              FROM (SELECT (SELECT count(*) FROM trips) AS n, (SELECT count(*) FROM (SELECT DISTINCT * FROM trips)) AS d))) AS funnel
 """

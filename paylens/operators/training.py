@@ -19,10 +19,11 @@ from __future__ import annotations
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-from pyspark import keyword_only
-from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
+from pyspark import inheritable_thread_target, keyword_only
+from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -41,7 +42,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.operators.encoding import ZoneRateEncoder
-from paylens.operators.metrics import class_report_from_cells, confusion_cells, overall_from
+from paylens.operators.metrics import class_report_from_cells, confusion_cells
+from paylens.session import scratch_path
 from paylens.trips import CLASS_NAMES, NUM, PROBABILITY_COLUMNS, SEED
 
 INPUTS = NUM + ["PULocationID", "DOLocationID", "hour", "day_of_week", "VendorID", "is_airport"]
@@ -143,7 +145,7 @@ class ClassScores(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         drop = {"rawPrediction", "probability", "prediction", "_proba", "features", "weight"}
         keep = [c for c in dataset.columns if c not in drop and not c.startswith("f_") and "_te_" not in c]
         out = df.select(*keep,
-                        *[F.coalesce(F.col("_p")[k], F.lit(0.0)).alias(name) for k, name in PROBABILITY_COLUMNS.items()],
+                        *[F.coalesce(F.get("_p", F.lit(k)), F.lit(0.0)).alias(name) for k, name in PROBABILITY_COLUMNS.items()],
                         (F.array_position(F.col("_p"), F.array_max(F.col("_p"))) - 1).cast("int").alias("predicted"))
         return out
 
@@ -295,35 +297,51 @@ def make_classifier(family: str, params: dict, total_weight: float, seed: int =
     return OneVsRestBoosting(labelCol="label", weightCol="weight", boostParams=json.dumps(boost))
 
 
-def chain(family: str, params: dict, total_weight: float, scale: bool = True, seed: int = SEED) -> Pipeline:
-    """Encoder, feature copies, median fill, optional scaling, assembler, classifier, scores.
+def fit_preparation(train: DataFrame, scale: bool = True) -> tuple[PipelineModel, DataFrame]:
+    """The fitted stages from clean rows to a feature vector, and the prepared training rows.
 
-    Preprocessing works on ``f_`` copies of the inputs, so scored rows keep their raw
-    clean-table values.
+    Preparation works on ``f_`` copies of the inputs, so scored rows keep their raw clean-table
+    values. The zone encoder's lookup joins run once: every later fit reads the stored vectors.
     """
-    encoder = ZoneRateEncoder(labelCol="label", dropIds=False)
-    encoded = [f"{k}_te_{c}" for k in ("pu", "do", "route") for c in (1, 2)]
-    copies = ", ".join(f"CAST({c} AS DOUBLE) AS f_{c}" for c in PLAIN_INPUTS + encoded)
+    encoder = ZoneRateEncoder(labelCol="label", dropIds=False).fit(train)
+    encoded = [f"{k}_te_{c}" for k in ("pu", "do", "route") for c in encoder.classes()]
+    copies = SQLTransformer(statement="SELECT *, " + ", ".join(f"CAST({c} AS DOUBLE) AS f_{c}" for c in PLAIN_INPUTS + encoded)
+                            + " FROM __THIS__")
     numeric = [f"f_{c}" for c in PLAIN_INPUTS + encoded]
-    stages = [encoder, SQLTransformer(statement=f"SELECT *, {copies} FROM __THIS__"), MedianImputer(inputCols=numeric)]
-    if scale:
-        stages.append(PopulationScaler(inputCols=numeric))
-    stages += [VectorAssembler(inputCols=numeric, outputCol="features", handleInvalid="keep"),
-               make_classifier(family, params, total_weight, seed), ClassScores()]
-    return Pipeline(stages=stages)
+    rows = copies.transform(encoder.transform(train)).select(*train.columns, *numeric).persist()
+    try:
+        stages = [MedianImputer(inputCols=numeric).fit(rows)]
+        if scale:
+            stages.append(PopulationScaler(inputCols=numeric).fit(stages[0].transform(rows)))
+        stages.append(VectorAssembler(inputCols=numeric, outputCol="features", handleInvalid="keep"))
+        prepared = PipelineModel(stages).transform(rows).select(*train.columns, "features")
+        path = scratch_path(train.sparkSession, "prepared_rows")
+        prepared.write.parquet(path)
+    finally:
+        rows.unpersist()
+    return PipelineModel([encoder, copies, *stages]), train.sparkSession.read.parquet(path)
 
 
 def fit_chain(train: DataFrame, family: str, params: dict | None = None, scale: bool = True,
-              seed: int = SEED) -> PipelineModel:
-    """Fit the whole chain on ``train`` (which has an integer ``label``)."""
-    weighted = with_balanced_weights(train).cache()
+              seed: int = SEED, balanced: bool = True) -> PipelineModel:
+    """Fit the whole chain on ``train`` (which has an integer ``label``).
+
+    ``balanced`` makes every class weigh the same; otherwise every row does.
+    """
+    preparation, rows = fit_preparation(train, scale)
+    weighted = (with_balanced_weights(rows) if balanced else rows.withColumn("weight", F.lit(1.0))).persist()
     try:
-        total = weighted.agg(F.sum("weight")).first()[0] or 1.0
-        return chain(family, params or {}, float(total), scale, seed).fit(weighted)
+        return PipelineModel([*preparation.stages, *fit_classifier(weighted, family, params, seed)])
     finally:
         weighted.unpersist()
 
 
+def fit_classifier(weighted: DataFrame, family: str, params: dict | None = None, seed: int = SEED) -> list:
+    """The fitted classifier on prepared, weighted rows, and the stage that names its scores."""
+    total = weighted.agg(F.sum("weight")).first()[0] or 1.0
+    return [make_classifier(family, params or {}, float(total), seed).fit(weighted), ClassScores()]
+
+
 def class_scores(scored: DataFrame, label: str = "label") -> DataFrame:
     """Per class on scored rows: label name, support, precision, recall, F1."""
     cells = confusion_cells(scored, actual=label, predicted="predicted", by=[])
@@ -332,32 +350,45 @@ def class_scores(scored: DataFrame, label: str = "label") -> DataFrame:
     return rep.select(F.try_element_at(names, F.col("code")).alias("label"), "support", "precision", "recall", "f1")
 
 
-def overall_scores(scored: DataFrame, label: str = "label") -> dict:
-    """Accuracy, macro precision / recall / F1 and weighted F1 of scored rows."""
-    cells = confusion_cells(scored, actual=label, predicted="predicted", by=[])
-    rep = class_report_from_cells(cells, by=[], actual=label, predicted="predicted")
-    return overall_from(rep.withColumn("_g", F.lit(1)), by=["_g"]).first().asDict()
-
-
 def macro_f1(scored: DataFrame, label: str = "label") -> float:
     rows = class_scores(scored, label).collect()
     return float(np.mean([r["f1"] for r in rows])) if rows else 0.0
 
 
+def prepared_folds(rows: DataFrame, folds: int = 3, fold_col: str = "fold", scale: bool = True) -> list[tuple[DataFrame, DataFrame]]:
+    """Per fold, the weighted feature vectors of all other folds and those of the fold itself.
+
+    Encoders, medians and scales never see the fold. Each is fitted once, whatever the number of
+    models that are then compared on it.
+    """
+    out = []
+    for f in range(folds):
+        preparation, train = fit_preparation(rows.filter(F.col(fold_col) != f), scale)
+        test = preparation.transform(rows.filter(F.col(fold_col) == f))
+        out.append((with_balanced_weights(train).select("label", "features", "weight").persist(),
+                    test.select("label", "features").persist()))
+    return out
+
+
+def fold_scores(folds: list[tuple[DataFrame, DataFrame]], family: str, params: dict | None = None, seed: int = SEED) -> list[float]:
+    """Macro F1 of one family and parameter set on each prepared fold."""
+    return [macro_f1(PipelineModel(fit_classifier(train, family, params, seed)).transform(test)) for train, test in folds]
+
+
 def cross_validate(rows: DataFrame, family: str, params: dict | None = None, folds: int = 3,
                    fold_col: str = "fold", scale: bool = True, seed: int = SEED) -> DataFrame:
     """Macro F1 per fold (chain refitted on the other folds) and the mean as fold -1."""
-    spark = rows.sparkSession
-    out = []
-    for f in range(folds):
-        train = rows.filter(F.col(fold_col) != f)
-        test = rows.filter(F.col(fold_col) == f)
-        model = fit_chain(train, family, params, scale, seed)
-        scored = model.transform(test).cache()
-        out.append((f, scored.count(), macro_f1(scored)))
-        scored.unpersist()
-    out.append((-1, sum(r[1] for r in out), float(np.mean([r[2] for r in out]))))
-    return spark.createDataFrame(out, "fold int, n_rows bigint, macro_f1 double")
+    prepared = prepared_folds(rows, folds, fold_col, scale)
+    scores = fold_scores(prepared, family, params, seed)
+    out = [(f, test.count(), score) for f, ((_, test), score) in enumerate(zip(prepared, scores))]
+    out.append((-1, sum(r[1] for r in out), float(np.mean(scores))))
+    release(prepared)
+    return rows.sparkSession.createDataFrame(out, "fold int, n_rows bigint, macro_f1 double")
+
+
+def release(folds: list[tuple[DataFrame, DataFrame]]) -> None:
+    for part in (part for fold in folds for part in fold):
+        part.unpersist()
 
 
 SEARCH_SPACE = {
@@ -385,19 +416,24 @@ def sample_params(space: dict, rng: np.random.RandomState) -> dict:
 
 
 def tune(rows: DataFrame, families: list[str], trials: int = 20, seed: int = SEED, folds: int = 3,
-         space: dict | None = None) -> DataFrame:
-    """Seeded random search scored by cross-validated macro F1; one row per trial."""
+         space: dict | None = None, parallel: int = 4) -> DataFrame:
+    """Seeded random search scored by cross-validated macro F1; one row per trial.
+
+    All trials share the prepared folds, and ``parallel`` of them are fitted at a time.
+    """
     space = space or SEARCH_SPACE
-    spark = rows.sparkSession
     rng = np.random.RandomState(seed)
-    out = []
-    for family in families:
-        for t in range(trials):
-            params = sample_params(space[family], rng)
-            cv = cross_validate(rows, family, params, folds, seed=seed)
-            score = cv.filter("fold = -1").first()["macro_f1"]
-            out.append((family, t, json.dumps(params, sort_keys=True), float(score)))
-    best = max(range(len(out)), key=lambda i: (out[i][3], -i)) if out else None
-    rows_out = [r + (i == best,) for i, r in enumerate(out)]
-    return spark.createDataFrame(rows_out, "family string, trial int, params string, cv_macro_f1 double, "
-                                           "is_best boolean")
+    plan = [(family, t, sample_params(space[family], rng)) for family in families for t in range(trials)]
+    prepared = prepared_folds(rows, folds)
+
+    @inheritable_thread_target(rows.sparkSession)
+    def score(trial: tuple) -> float:
+        return float(np.mean(fold_scores(prepared, trial[0], trial[2], seed)))
+
+    with ThreadPoolExecutor(parallel) as pool:
+        scores = list(pool.map(score, plan))
+    release(prepared)
+    best = max(range(len(plan)), key=lambda i: (scores[i], -i), default=None)
+    found = [(family, t, json.dumps(params, sort_keys=True), scores[i], i == best) for i, (family, t, params) in enumerate(plan)]
+    return rows.sparkSession.createDataFrame(
+        found, "family string, trial int, params string, cv_macro_f1 double, is_best boolean")

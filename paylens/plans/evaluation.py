@@ -31,6 +31,11 @@ def calibration_by_class(spark: SparkSession, folder: str) -> DataFrame:
     return M.calibration_by_class(read_test_predictions(spark, folder))
 
 
+def cash_threshold_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision, recall and F1 of cash per run as the probability needed to call a trip cash rises."""
+    return M.cash_threshold_curve(read_test_predictions(spark, folder))
+
+
 def run_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return M.run_leaderboard(read_run_log(spark, folder))
 

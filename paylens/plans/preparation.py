@@ -17,15 +17,16 @@ from paylens.sources.tables import table_path
 
 CLEAN_TABLE_CONF = "paylens.cleanTable.path"
 PREPARED_PREFIX = "paylens.preparedClean."
+TIMED_PREFIX = "paylens.timedClean."
 
 
-def _prepared_key(spark: SparkSession, folder: str) -> str:
+def _prepared_key(spark: SparkSession, folder: str, prefix: str = PREPARED_PREFIX) -> str:
     """Session setting that names the clean table prepared from the present trips of ``folder``:
     it changes with the names, sizes and change times of their files."""
     path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, "trips"))
     files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
     state = [folder, *sorted(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}" for f in files)]
-    return PREPARED_PREFIX + hashlib.sha1("\n".join(state).encode("utf-8")).hexdigest()[:16]
+    return prefix + hashlib.sha1("\n".join(state).encode("utf-8")).hexdigest()[:16]
 
 
 def clean_table(spark: SparkSession, folder: str, keep_id: bool = False) -> DataFrame:
@@ -57,9 +58,12 @@ def prepare_clean_trips(spark: SparkSession, folder: str, output_path: str | Non
     """
     path = output_path or scratch_path(spark, "clean_trips")
     cleaning.unreviewed_columns(spark.read.parquet(table_path(folder, "trips")))
-    raw = read_trips(spark, folder)
-    write_parquet(cleaning.clean_trips(raw), path)
-    write_parquet(cleaning.filter_funnel(raw), f"{path}-funnel")
+    distinct = cleaning.drop_columns(cleaning.dedup_rows(read_trips(spark, folder))).persist()
+    try:  # rows and funnel come from one scan and one deduplication
+        write_parquet(cleaning.clean_deduplicated(distinct), path)
+        write_parquet(cleaning.funnel_rows(cleaning.funnel_counts(distinct)), f"{path}-funnel")
+    finally:
+        distinct.unpersist()
     spark.conf.set(_prepared_key(spark, folder), path)
     return spark.read.parquet(path)
 
@@ -86,6 +90,17 @@ def stored_clean_path(spark: SparkSession, folder: str) -> str:
     return spark.conf.get(_prepared_key(spark, folder))
 
 
+def timed_clean_table(spark: SparkSession, folder: str) -> DataFrame:
+    """C with each trip's ``pickup_time``, stored once per session like the clean table."""
+    key = _prepared_key(spark, folder, TIMED_PREFIX)
+    path = spark.conf.get(key, None)
+    if path is None:
+        path = scratch_path(spark, "timed_clean_trips")
+        write_parquet(cleaning.clean_trips(read_trips(spark, folder), keep_pickup=True), path)
+        spark.conf.set(key, path)
+    return spark.read.parquet(path)
+
+
 def stored_card_cash_table(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.binary_target(stored_clean_table(spark, folder))
 

@@ -95,7 +95,7 @@ def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preprocessing_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return P.preprocessing_summary(read_trips(spark, folder), clean_table(spark, folder))
+    return P.preprocessing_summary(read_trips(spark, folder))
 
 
 def missingness_by_class(spark: SparkSession, folder: str) -> DataFrame:

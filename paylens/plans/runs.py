@@ -69,7 +69,7 @@ def full_training_run(spark: SparkSession, folder: str, run_id: str | None = Non
     quality = P.quality_summary(raw).first()
     classes = P.class_distribution(clean).orderBy("rank").collect()
     missing = P.missing_by_column(raw).orderBy("rank").collect()
-    pre = P.preprocessing_summary(raw, clean).first()
+    pre = P.preprocessing_summary(raw).first()
     result = training.fit_and_evaluate(spark, folder, model_path=f"{root}/model", log_path=f"{root}/run_log")
     report = result["report"]
     metrics = report.collect()
@@ -106,10 +106,7 @@ def full_training_run(spark: SparkSession, folder: str, run_id: str | None = Non
                           "retention_ratio": pre["retention_ratio"], "removed_row_count": pre["removed_row_count"],
                           "removed_column_count": pre["removed_column_count"], "imputed_features": [],
                           "encoded_features": ["PULocationID", "DOLocationID"],
-                          "filters": [{"name": "deduplicate", "rule": "drop rows equal in all raw columns",
-                                       "before_rows": n_raw, "after_rows": n_raw - quality["duplicate_rows"],
-                                       "removed_rows": quality["duplicate_rows"]}]
-                          + [{"name": f["rule"], "rule": f["rule"], "before_rows": f["before_rows"],
+                          "filters": [{"name": f["rule"], "rule": f["rule"], "before_rows": f["before_rows"],
                               "after_rows": f["after_rows"], "removed_rows": f["removed_rows"]}
                              for f in pre["funnel"]],
                           "selected_features": training.TR.INPUTS, "excluded_features": ["tip_amount", "total_amount",

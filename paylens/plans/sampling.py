@@ -11,6 +11,7 @@ from paylens.operators import encoding as E
 from paylens.operators import features as FE
 from paylens.operators import sampling as S
 from paylens.operators.cleaning import binary_target, label_codes
+from paylens.operators.drift import train_test_drift as train_test_drift_of
 from paylens.operators.profiling import pearson
 from paylens.plans.preparation import stored_card_cash_table, stored_clean_path, stored_clean_table
 from paylens.session import scratch_path
@@ -49,6 +50,11 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     return split_table(spark, folder)
 
 
+def train_test_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Differences between the training and the test rows of the stratified split, per model feature."""
+    return train_test_drift_of(split_table(spark, folder))
+
+
 def train_rows(spark: SparkSession, folder: str) -> DataFrame:
     return split_table(spark, folder).filter(F.col("part") == "train").drop("part")
 

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import json
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylens.operators import sampling as S
 from paylens.operators import training as TR
 from paylens.operators.cleaning import label_codes
-from paylens.plans import preparation
+from paylens.operators.metrics import label_scores
 from paylens.plans.evaluation import append_run_log_row
 from paylens.plans.sampling import split_table
 from paylens.session import scratch_path
@@ -21,6 +20,8 @@ from paylens.sources import read_run_log, write_parquet
 from paylens.trips import CLASS_NAMES, CLEAN_COLUMNS, LABEL, NUM, SEED, TEST_SHARE, TUNING_ROWS
 
 TRIALS = 20
+# The best of 20 logistic trials of tune_models on May trips; scoring jobs fit this model.
+TUNED_FAMILY, TUNED_PARAMS = "logistic", {"C": 0.0748}
 FAMILIES = ["stochastic_boosting", "boosted_trees", "logistic"]
 
 
@@ -40,6 +41,28 @@ def train_logistic(spark: SparkSession, folder: str) -> DataFrame:
     return _evaluate(spark, folder, "logistic", {"C": 1.0})
 
 
+def two_stage_comparison(spark: SparkSession, folder: str, family: str = "logistic", params: dict | None = None) -> DataFrame:
+    """One three-class model against two models in a row, on the same test rows.
+
+    The first of the two tells flex fares from all others, the second card from cash. Each is fitted
+    on the rows it is about, with zone encodings of its own target.
+    """
+    train, test = labelled_split(spark, folder)
+    single = TR.fit_chain(train, family, params)
+    paid = train.withColumn("label", (F.col("label") > 0).cast("int"))
+    flex_or_paid = TR.fit_chain(paid, family, params)
+    card_or_cash = TR.fit_chain(train.filter("label > 0").withColumn("label", F.col("label") - 1), family, params)
+
+    scored = single.transform(test).select(*test.columns, F.col("predicted").alias("single"))
+    scored = flex_or_paid.transform(scored).select(*test.columns, "single", F.col("predicted").alias("is_paid"))
+    scored = card_or_cash.transform(scored).withColumn("two_stage", F.when(F.col("is_paid") == 0, 0).otherwise(F.col("predicted") + 1))
+    cells = scored.groupBy("label", "single", "two_stage").agg(F.count(F.lit(1)).alias("n"))
+    cells = cells.select(F.col("label").alias("actual"), "n", F.inline(F.array(*[
+        F.struct(F.lit(a).alias("approach"), F.col(a).alias("predicted")) for a in ("single", "two_stage")])))
+    scores = label_scores(cells, ["approach"])
+    return scores.withColumn("macro_f1", F.avg("f1").over(Window.partitionBy("approach")))
+
+
 def train_random_forest(spark: SparkSession, folder: str) -> DataFrame:
     return _evaluate(spark, folder, "random_forest")
 
@@ -82,29 +105,9 @@ def fit_scoring_chain(spark: SparkSession, folder: str, family: str = "logistic"
     return scored.select(*CLEAN_COLUMNS, "predicted", "p_flex", "p_card", "p_cash")
 
 
-def selected_model(spark: SparkSession, folder: str) -> tuple[str, dict]:
-    """Family and parameters that the full search selects for the trips of ``folder``.
-
-    The search is long, so the session remembers its result for each stored clean table.
-    """
-    table = preparation.stored_clean_path(spark, folder)
-    key = f"paylens.selectedModel.{hashlib.sha256(table.encode()).hexdigest()[:16]}"
-    found = spark.conf.get(key, None)
-    if found is None:
-        best = tune_models(spark, folder).filter("is_best").first()
-        found = json.dumps([best["family"], json.loads(best["params"])])
-        spark.conf.set(key, found)
-    family, params = json.loads(found)
-    return family, params
-
-
-def batch_predict(spark: SparkSession, folder: str, family: str | None = None, params: dict | None = None) -> DataFrame:
-    """Score every clean row with the chain fitted on the training split.
-
-    Without a ``family``, the chain is the one that the full search selects.
-    """
-    if family is None:
-        family, params = selected_model(spark, folder)
+def batch_predict(spark: SparkSession, folder: str, family: str = TUNED_FAMILY, params: dict | None = None) -> DataFrame:
+    """Score every clean row with the chain fitted on the training split."""
+    params = TUNED_PARAMS if params is None and family == TUNED_FAMILY else params
     train, test = labelled_split(spark, folder)
     model = TR.fit_chain(train, family, params)
     everything = train.unionByName(test)
@@ -134,10 +137,9 @@ def roundtrip_check(spark: SparkSession, model: PipelineModel, test: DataFrame,
         F.raise_error(F.lit("reloaded model predicts differently")).cast("bigint")).alias("n_mismatch"), "ok")
 
 
-def model_roundtrip(spark: SparkSession, folder: str, family: str | None = None, params: dict | None = None) -> DataFrame:
-    """Save and reload the fitted chain (by default the one that the full search selects) and compare predictions."""
-    if family is None:
-        family, params = selected_model(spark, folder)
+def model_roundtrip(spark: SparkSession, folder: str, family: str = TUNED_FAMILY, params: dict | None = None) -> DataFrame:
+    """Save and reload the fitted chain and compare predictions."""
+    params = TUNED_PARAMS if params is None and family == TUNED_FAMILY else params
     train, test = labelled_split(spark, folder)
     model = TR.fit_chain(train, family, params)
     return roundtrip_check(spark, model, test, scratch_path(spark, "roundtrip_model"))
@@ -155,8 +157,9 @@ def cross_validate(spark: SparkSession, folder: str, family: str = "logistic", p
     return TR.cross_validate(tuning_rows(spark, folder), family, params or {"C": 1.0})
 
 
-def tune_models(spark: SparkSession, folder: str, trials: int = TRIALS, space: dict | None = None) -> DataFrame:
-    return TR.tune(tuning_rows(spark, folder), FAMILIES, trials, SEED, 3, space or TR.SEARCH_SPACE)
+def tune_models(spark: SparkSession, folder: str, trials: int = TRIALS, space: dict | None = None,
+                families: list[str] = FAMILIES) -> DataFrame:
+    return TR.tune(tuning_rows(spark, folder), families, trials, SEED, 3, space or TR.SEARCH_SPACE)
 
 
 def fit_and_evaluate(spark: SparkSession, folder: str, trials: int = TRIALS, space: dict | None = None,

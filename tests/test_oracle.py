@@ -76,6 +76,7 @@ CASES = {
     "overall_metrics": (je.overall_metrics, metrics.OVERALL_METRICS_SQL),
     "majority_baseline": (je.majority_baseline, metrics.MAJORITY_BASELINE_SQL),
     "calibration_by_class": (je.calibration_by_class, metrics.CALIBRATION_BY_CLASS_SQL),
+    "cash_threshold_curve": (je.cash_threshold_curve, metrics.CASH_THRESHOLD_CURVE_SQL),
     "run_leaderboard": (je.run_leaderboard, metrics.RUN_LEADERBOARD_SQL),
     "latest_stage_records": (jr.latest_stage_records, records.LATEST_STAGE_RECORDS_SQL),
     "audit_completeness": (jr.audit_completeness, records.AUDIT_COMPLETENESS_SQL),
