@@ -334,15 +334,16 @@ def top_categories(clean: DataFrame, column: str = "PULocationID", k: int = 12)
 def route_rates(clean: DataFrame, k: int = 12, min_n: int = 200, label: str = LABEL) -> DataFrame:
     """Size, cash and flex share of frequent routes starting at the k busiest pickups.
 
-    The busiest pickups are a k-row table, broadcast into a semi join.
+    Trips are counted by route once; zone totals and their order follow from those counts, whose
+    number is bounded by the pairs of zones.
     """
-    busiest = F.broadcast(top_categories(clean, "PULocationID", k).select("PULocationID"))
-    routes = clean.join(busiest, "PULocationID", "left_semi").groupBy("PULocationID", "DOLocationID").agg(
+    routes = clean.groupBy("PULocationID", "DOLocationID").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg((F.col(label) == CASH).cast("double")).alias("cash_share"),
         F.avg((F.col(label) == FLEX).cast("double")).alias("flex_share"),
-    )
-    return routes.filter(F.col("n") >= min_n)
+    ).withColumn("_zone", F.sum("n").over(Window.partitionBy("PULocationID")))
+    place = F.dense_rank().over(Window.orderBy(F.col("_zone").desc(), "PULocationID"))
+    return routes.withColumn("_place", place).filter((F.col("_place") <= k) & (F.col("n") >= min_n)).drop("_zone", "_place")
 
 
 def route_dispersion(routes: DataFrame) -> DataFrame:
@@ -643,33 +644,23 @@ def projection_duplicates(raw: DataFrame) -> DataFrame:
     """False duplicates that projecting before deduplicating would create."""
     from paylens.operators.cleaning import all_rules, drop_columns, label_names
     from paylens.functions.features import airport_flag, day_of_week, pickup_hour
-    from paylens.trips import CLEAN_COLUMNS
-
-    raw20 = raw.select(*RAW_COLUMNS)
-    raw_counts = raw20.agg(F.count(F.lit(1)).alias("n_raw"))
-    raw_distinct = raw20.distinct().agg(F.count(F.lit(1)).alias("d_raw"))
-    projected = with_duration(drop_columns(raw20)).filter(all_rules()).select(
-        "trip_distance", "fare_amount", "trip_duration", "cbd_congestion_fee", "tolls_amount",
-        "PULocationID", "DOLocationID",
-        pickup_hour("tpep_pickup_datetime").alias("hour"),
-        day_of_week("tpep_pickup_datetime").alias("day_of_week"),
-        "VendorID",
-        airport_flag("PULocationID", "DOLocationID").alias("is_airport"),
-        label_names("payment_type").alias(LABEL),
-    ).select(*CLEAN_COLUMNS)
-    p_counts = projected.agg(F.count(F.lit(1)).alias("n_p"))
-    p_distinct = projected.distinct().agg(F.count(F.lit(1)).alias("d_p"))
-    clean = clean_trips(raw)
-    c_counts = clean.agg(F.count(F.lit(1)).alias("n_c"))
-    k = F.lit(1)
-    j = raw_counts.withColumn("_k", k)
-    for other in (raw_distinct, p_counts, p_distinct, c_counts):
-        j = j.join(other.withColumn("_k", k), "_k")
-    return j.select(
-        (F.col("n_raw") - F.col("d_raw")).cast("bigint").alias("raw_duplicates"),
-        (F.col("n_p") - F.col("d_p")).cast("bigint").alias("projected_duplicates"),
-        (F.col("n_c") - F.col("d_p")).cast("bigint").alias("false_duplicates"),
-    )
+
+    distinct = raw.select(*RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    projection = F.struct(
+        "trip_distance", "fare_amount", "trip_duration", "cbd_congestion_fee", "tolls_amount", "PULocationID", "DOLocationID",
+        pickup_hour("tpep_pickup_datetime").alias("hour"), day_of_week("tpep_pickup_datetime").alias("day_of_week"),
+        "VendorID", airport_flag("PULocationID", "DOLocationID").alias("is_airport"), label_names("payment_type").alias(LABEL))
+    # One count over distinct raw rows, and one over their projections, null for rejected rows.
+    projected = with_duration(drop_columns(distinct)).select("_copies", F.when(all_rules(), projection).alias("_row"))
+    groups = projected.groupBy("_row").agg(F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("rows"))
+    kept = F.col("_row").isNotNull()
+
+    def total(column: Column) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast("bigint")
+
+    return groups.agg(total(F.col("copies") - F.col("rows")).alias("raw_duplicates"),
+                      total(F.when(kept, F.col("copies") - 1)).alias("projected_duplicates"),
+                      total(F.when(kept, F.col("rows") - 1)).alias("false_duplicates"))
 
 
 CHARGE_COLUMNS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",

@@ -79,15 +79,35 @@ def _quota_filter(ranked: DataFrame, label: str, quotas: dict) -> Column:
     return cond
 
 
+def _candidates(df: DataFrame, n: int, counts: dict, seed: int, salt: str, strata: str | None) -> DataFrame:
+    """Rows whose hash lies below a cut-off that leaves somewhat more than ``n`` rows per stratum.
+
+    The share kept is n over the stratum's size plus six standard deviations. Hashes are even, so
+    too few rows are left only when rows repeat massively; then all rows stay candidates.
+    """
+    h = row_hash(df, seed, salt)
+    keep = F.lit(False)
+    for value, size in counts.items():
+        share = (n + 6 * math.sqrt(n) + 10) / size if size else 1.0
+        own = F.lit(True) if strata is None else F.col(strata).eqNullSafe(F.lit(value))
+        keep = keep | (own & (h <= F.lit(min(2**63 - 1, int((2 * share - 1) * 2**63)))))
+    few = df.filter(keep)
+    left = {None: few.count()} if strata is None else class_counts(few, strata)
+    return few if all(left.get(value, 0) >= min(n, size) for value, size in counts.items()) else df
+
+
 def sample_exact(df: DataFrame, n: int = 40_000, seed: int = SEED) -> DataFrame:
-    """Exactly min(n, rows) rows without replacement, every row equally likely."""
-    ranked = hash_rank(df, seed, salt="sample")
+    """Exactly min(n, rows) rows without replacement, every row equally likely.
+
+    Only rows below a hash cut-off are ranked, so the cost of the order follows ``n``.
+    """
+    ranked = hash_rank(_candidates(df, n, {None: df.count()}, seed, "draw", None), seed, salt="sample")
     return ranked.filter(F.col(RANK) <= n).drop(RANK)
 
 
 def sample_per_class(df: DataFrame, n: int = 5_000, seed: int = SEED, label: str = LABEL) -> DataFrame:
     """min(n, class size) rows of each class without replacement."""
-    ranked = hash_rank(df, seed, strata=[label], salt="per_class")
+    ranked = hash_rank(_candidates(df, n, class_counts(df, label), seed, "draw", label), seed, strata=[label], salt="per_class")
     return ranked.filter(F.col(RANK) <= n).drop(RANK)
 
 

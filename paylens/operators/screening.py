@@ -1,12 +1,8 @@
 """Regression-based feature screening for the cash / card target.
 
-Logistic models are fitted with ``GeneralizedLinearRegression`` (binomial family, logit
-link, IRLS): every iteration is one distributed pass that aggregates the weighted normal
-equations, and only p x p matrices reach the driver. Features are z-scored with their
-sample mean and SD over the fitting rows first (a zero SD becomes 1).
-
-For a 0/1 target the saturated log-likelihood is 0, so LL = -deviance / 2 and McFadden's
-pseudo-R-squared is 1 - deviance / null deviance. Variance inflation factors are the
+All logistic models of a comparison are fitted together, one pass over the rows per Newton
+step. Features are z-scored with their sample mean and SD over the fitting rows first (a zero
+SD becomes 1). McFadden's pseudo-R-squared is 1 - LL / LL0. Variance inflation factors are the
 diagonal of the inverse correlation matrix, computed in one pass.
 """
 
@@ -15,12 +11,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.operators.correlation import pairwise_pearson
+from paylens.operators.logit import fit_logits
 from paylens.trips import BLOCKS
 
 
@@ -48,33 +43,9 @@ def standardize(df: DataFrame, features: list[str], target: str = "is_cash") ->
     return standardize_with(df, features, column_moments(df, features), target)
 
 
-def fit_logit(df: DataFrame, features: list[str], target: str = "is_cash", standardized: bool = False,
-              max_iter: int = 100, tol: float = 1e-8) -> dict:
-    """Unpenalised logistic fit with intercept; coefficients, errors, p-values, LL, LL0."""
-    data = df if standardized else standardize(df, features, target)
-    vec = VectorAssembler(inputCols=features, outputCol="_x", handleInvalid="error").transform(data)
-    glr = GeneralizedLinearRegression(family="binomial", link="logit", featuresCol="_x", labelCol=target,
-                                      maxIter=max_iter, tol=tol, regParam=0.0, fitIntercept=True)
-    model = glr.fit(vec.select("_x", target))
-    s = model.summary
-    out = {
-        "features": list(features),
-        "coef": list(model.coefficients.toArray()),
-        "intercept": float(model.intercept),
-        "deviance": float(s.deviance),
-        "null_deviance": float(s.nullDeviance),
-        "n_rows": int(s.numInstances),
-    }
-    try:
-        out["std_err"] = list(s.coefficientStandardErrors)
-        out["p"] = list(s.pValues)
-    except Exception:
-        out["std_err"] = [None] * (len(features) + 1)
-        out["p"] = [None] * (len(features) + 1)
-    out["ll"] = -out["deviance"] / 2.0
-    out["ll0"] = -out["null_deviance"] / 2.0
-    out["pseudo_r2"] = 1.0 - out["deviance"] / out["null_deviance"] if out["null_deviance"] > 0 else None
-    return out
+def fit_logit(df: DataFrame, features: list[str], target: str = "is_cash") -> dict:
+    """One unpenalised logistic fit with intercept on z-scored features."""
+    return fit_logits(standardize(df, features, target), [features], target)[0]
 
 
 def coefficient_rows(spark: SparkSession, fit: dict) -> DataFrame:
@@ -124,10 +95,15 @@ def vif_values(df: DataFrame, features: list[str]) -> dict[str, float | None]:
     return out
 
 
+def largest_vif(vifs: dict[str, float | None]) -> float | None:
+    """The largest VIF to two decimals, None when one is infinite."""
+    return None if None in vifs.values() else round(max(vifs.values()), 2)
+
+
 def vif_rows(spark: SparkSession, vifs: dict[str, float | None]) -> DataFrame:
-    vals = [v for v in vifs.values() if v is not None]
-    top = round(max(vals), 2) if vals else None
-    rows = [(c, None if v is None else round(v, 2), (v is not None and round(v, 2) == top)) for c, v in vifs.items()]
+    """One row per feature; an infinite VIF (null) counts as the largest."""
+    top = largest_vif(vifs)
+    rows = [(c, None if v is None else round(v, 2), (None if v is None else round(v, 2)) == top) for c, v in vifs.items()]
     return spark.createDataFrame(rows, "feature string, vif double, is_max boolean")
 
 
@@ -148,27 +124,27 @@ class Screening:
         self._fits: dict[tuple, dict] = {}
         self._moments: dict[str, tuple[float, float]] = {}
 
-    def prepare(self, features: list[str]) -> None:
-        """Compute the z-score moments of features not seen yet, in one pass."""
-        missing = [c for c in dict.fromkeys(features) if c not in self._moments]
-        if missing:
-            self._moments.update(column_moments(self.rows, missing))
+    def fit_all(self, models: list[list[str]]) -> list[dict]:
+        """Fits of several feature lists; those not made yet are fitted together."""
+        new = [m for m in dict.fromkeys(map(tuple, models)) if m not in self._fits]
+        if new:
+            features = list(dict.fromkeys(c for m in new for c in m))
+            missing = [c for c in features if c not in self._moments]
+            if missing:
+                self._moments.update(column_moments(self.rows, missing))
+            data = standardize_with(self.rows, features, self._moments, self.target)
+            self._fits.update(zip(new, fit_logits(data, [list(m) for m in new], self.target)))
+        return [self._fits[tuple(m)] for m in models]
 
     def fit(self, features: list[str]) -> dict:
-        """Logit on z-scored features; the moments of the fitting rows are shared by all fits."""
-        key = tuple(features)
-        if key not in self._fits:
-            self.prepare(features)
-            data = standardize_with(self.rows, features, self._moments, self.target)
-            self._fits[key] = fit_logit(data, features, self.target, standardized=True)
-        return self._fits[key]
+        return self.fit_all([features])[0]
 
     def r2(self, features: list[str]) -> float | None:
         v = self.fit(features)["pseudo_r2"]
         return None if v is None else round(v, 4)
 
     def block_solo(self) -> DataFrame:
-        self.prepare([c for cols in BLOCKS.values() for c in cols])
+        self.fit_all(list(BLOCKS.values()))
         rows = [(b, len(cols), self.r2(cols)) for b, cols in BLOCKS.items()]
         return self.spark.createDataFrame(rows, "block string, n_features int, pseudo_r2 double")
 
@@ -176,7 +152,8 @@ class Screening:
         from paylens.functions.tails import chi2_sf
         rows, cols, prev = [], [], None
         names = []
-        self.prepare([c for bc in BLOCKS.values() for c in bc])
+        blocks = list(BLOCKS.values())
+        self.fit_all([sum(blocks[: k + 1], []) for k in range(len(blocks))])
         for b, bc in BLOCKS.items():
             cols = cols + bc
             names.append(b)
@@ -194,7 +171,7 @@ class Screening:
             rows, "step string, n_features int, pseudo_r2 double, gain double, lr double, df int, p double")
 
     def incremental_gain(self, base: list[str], candidates: list[str]) -> DataFrame:
-        self.prepare(base + candidates)
+        self.fit_all([base, *([*base, c] for c in candidates)])
         b = self.r2(base)
         rows = [(c, b, self.r2(base + [c])) for c in candidates]
         df = self.spark.createDataFrame(rows, "feature string, base_r2 double, with_r2 double")

@@ -216,40 +216,39 @@ def contingency_cells(long: DataFrame, keys: list[str], classes: list[str], cls:
 
 
 def chi2_tables(cells: DataFrame, keys: list[str]) -> DataFrame:
-    """chi2 (Yates-corrected when df = 1), df, n, r and c per table of ``cells``."""
-    wt = Window.partitionBy(*keys)
-    cells = cells.withColumn("_col", F.sum("o").over(Window.partitionBy(*keys, "cls")))
-    cells = cells.filter(F.col("_col") > 0)
-    cells = (cells.withColumn("_row", F.sum("o").over(Window.partitionBy(*keys, "level")))
-             .filter(F.col("_row") > 0)
-             .withColumn("_n", F.sum("o").over(wt)))
-    agg0 = cells.groupBy(*keys).agg(F.count_distinct("level").alias("r"), F.count_distinct("cls").alias("c"),
-                                    F.max("_n").alias("n"))
-    j = cells.join(agg0, keys)
-    e = F.col("_row") * F.col("_col") / F.col("_n")
+    """chi2 (Yates-corrected when df = 1), df, n, r and c per table of ``cells``.
+
+    All totals are windows over the cells, so the rows behind them are counted once.
+    """
+    table, row = Window.partitionBy(*keys), Window.partitionBy(*keys, "level")
+    cells = cells.withColumn("_col", F.sum("o").over(Window.partitionBy(*keys, "cls"))).filter(F.col("_col") > 0)
+    cells = cells.withColumn("_row", F.sum("o").over(row)).filter(F.col("_row") > 0)
+    # Every level left has one cell per class left, so the table has r * c cells.
+    cells = (cells.withColumn("c", F.count(F.lit(1)).over(row)).withColumn("n", F.sum("o").over(table))
+             .withColumn("r", (F.count(F.lit(1)).over(table) / F.col("c")).cast("bigint")))
+    e = F.col("_row") * F.col("_col") / F.col("n")
     dof = (F.col("r") - 1) * (F.col("c") - 1)
     diff = F.abs(F.col("o") - e)
     term = F.when(dof == 1, F.pow(F.greatest(diff - 0.5, F.lit(0.0)), 2) / e).otherwise(diff * diff / e)
-    out = j.groupBy(*keys, "r", "c", "n").agg(F.sum(term).alias("_chi2"))
-    dof = ((F.col("r") - 1) * (F.col("c") - 1)).cast("int")
+    out = cells.groupBy(*keys, "r", "c", "n").agg(F.sum(term).alias("_chi2"))
     return out.select(*keys, F.col("n").cast("bigint").alias("n"), F.col("r").cast("int").alias("r"),
-                      F.col("c").cast("int").alias("c"), dof.alias("df"),
+                      F.col("c").cast("int").alias("c"), dof.cast("int").alias("df"),
                       F.when(dof > 0, F.col("_chi2")).alias("chi2"))
 
 
-def _cat_long(df: DataFrame, features: list[str], label: str, scope: str | None = None) -> DataFrame:
-    structs = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("level")) for c in features]
-    cols = [F.col(label)] + ([F.lit(scope).alias("scope")] if scope else [])
-    return df.select(*cols, F.inline(F.array(*structs))).filter(F.col("level").isNotNull() & F.col(label).isNotNull())
+def _cat_long(df: DataFrame, tables: list[tuple[str, str, Column]], label: str, scope: str = "scope") -> DataFrame:
+    """(label, scope, feature, level) rows for each (scope, feature, condition) from one scan."""
+    structs = [F.struct(F.lit(s).alias(scope), F.lit(c).alias("feature"), F.when(holds, F.col(c).cast("string")).alias("level"))
+               for s, c, holds in tables]
+    return df.filter(F.col(label).isNotNull()).select(label, F.inline(F.array(*structs))).filter(F.col("level").isNotNull())
 
 
 def chi_square(clean: DataFrame, features: list[str] = CAT, label: str = LABEL) -> DataFrame:
     """Independence tests over C, and of drop-off zone within card/cash JFK pickups."""
     from paylens.trips import CLASS_NAMES
     classes = [CLASS_NAMES[k] for k in sorted(CLASS_NAMES)]
-    allrows = _cat_long(clean, features, label, "all")
-    jfk = clean.filter((F.col("PULocationID") == JFK) & F.col(label).isin(CARD, CASH))
-    long = allrows.unionByName(_cat_long(jfk, ["DOLocationID"], label, "jfk"))
+    jfk = (F.col("PULocationID") == JFK) & F.col(label).isin(CARD, CASH)
+    long = _cat_long(clean, [*(("all", c, F.lit(True)) for c in features), ("jfk", "DOLocationID", jfk)], label)
     t = chi2_tables(contingency_cells(long, ["scope", "feature"], classes, label), ["scope", "feature"])
     out = t.select("scope", "feature", "n", F.col("r").alias("n_levels"), "chi2", "df")
     return out.withColumn("p", F.when(F.col("chi2").isNotNull(), chi2_pvalue(F.col("chi2"), F.col("df")))).select(
@@ -260,9 +259,8 @@ def cramers_v_table(clean: DataFrame, features: list[str] = CAT, label: str = LA
     """Cramer's V per feature for the three classes over C and for card vs cash over K."""
     from paylens.trips import CLASS_NAMES
     classes = [CLASS_NAMES[k] for k in sorted(CLASS_NAMES)]
-    three = _cat_long(clean, features, label, "three_class")
-    two = _cat_long(clean.filter(F.col(label).isin(CARD, CASH)), features, label, "card_cash")
-    long = three.unionByName(two).withColumnRenamed("scope", "target")
+    scopes = {"three_class": F.lit(True), "card_cash": F.col(label).isin(CARD, CASH)}
+    long = _cat_long(clean, [(s, c, holds) for s, holds in scopes.items() for c in features], label, "target")
     t = chi2_tables(contingency_cells(long, ["feature", "target"], classes, label), ["feature", "target"])
     k = F.least(F.col("r"), F.col("c")) - 1
     v = F.when((F.col("r") > 1) & (F.col("c") > 1) & F.col("chi2").isNotNull(),
