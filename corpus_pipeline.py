@@ -2,7 +2,8 @@
 
 Every stage is a function of (spark, docs, folder): ``docs`` is what the stage before has
 kept, and ``folder`` holds the other tables (labels, benchmark). All but the last return the
-columns of documents.
+columns of documents, whatever their names. Null texts count as empty and stay null; empty texts
+are neither toxic nor copies of each other. Every stage accepts a table without rows.
 
     toxicity          drops documents that the classifier rejects
     near_duplicates   keeps the first document of each group of near-equal texts
@@ -17,14 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.llm import contamination, jobs, near_text, packing, secret_scan, toxicity
-from paylens.llm.storage import Workspace, broadcast_if_small, read_table
+from paylens.llm.storage import Workspace, broadcast_if_small, free_name, read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents below the toxicity threshold of their language."""
     model = jobs.toxicity_model(docs, read_table(spark, folder, "labels"))
-    scored = toxicity.with_toxicity(docs, model, score_col="_toxicity")
-    return scored.where(~toxicity.rejected(model, "_toxicity")).select(docs.columns)
+    score = free_name(docs, "toxicity score")
+    scored = toxicity.with_toxicity(docs, model, score_col=score)
+    return scored.where(~toxicity.rejected(model, score)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 END = "<|end|>"
-TURNS_PER_PART = 512
 
 
 def _clean(text: Column) -> Column:
@@ -21,28 +20,25 @@ def _clean(text: Column) -> Column:
 
 def rotate_perspectives(messages: DataFrame, narrator: str = "system", conv_col: str = "conv_id",
                         turn_col: str = "turn", speaker_col: str = "role", text_col: str = "text") -> DataFrame:
-    """One row per dialogue, speaker and part: (conversation, perspective, part, n_turns,
-    dialogue, loss_spans, n_loss_chars).
+    """One row per dialogue and speaker: (conversation, perspective, n_turns, dialogue,
+    loss_spans, n_loss_chars).
 
     ``loss_spans`` are (start, end) in characters of ``dialogue``, end exclusive. Messages of
-    ``narrator`` or without a speaker are shown as instructions and have no perspective. A
-    dialogue is cut into parts of TURNS_PER_PART turn numbers, so that one endless dialogue
-    doesn't meet in one task. Exact repeats of a message count once; messages that share a
-    turn are ordered by speaker and text, and those without a turn come last. Null texts are
-    empty. Dialogues in which nobody but the narrator speaks, and messages without a
-    conversation, give no row.
+    ``narrator`` or without a speaker are shown as instructions and have no perspective. Every
+    message is shown, repeated ones too; messages that share a turn are ordered by speaker and
+    text, and those without a turn come last. Null texts are empty. Dialogues in which nobody but
+    the narrator speaks, and messages without a conversation, give no row. A dialogue is rendered
+    whole, however long it is, and must fit into one row.
     """
     speaker = F.when(F.col(speaker_col) != narrator, F.col(speaker_col))
-    part = F.coalesce(F.floor(F.col(turn_col) / TURNS_PER_PART), F.lit(1 << 40))
     rows = messages.select(
-        F.col(conv_col).alias("conversation"), part.alias("part"),
+        F.col(conv_col).alias("conversation"),
         F.coalesce(F.col(turn_col).cast("long"), F.lit((1 << 62))).alias("turn"), speaker.alias("speaker"),
         _clean(F.col(text_col)).alias("text"),
-    )
-    parts = rows.groupBy("conversation", "part").agg(F.sort_array(F.collect_set(F.struct("turn", "speaker", "text"))).alias("turns"))
-    # Views are matched by conversation and part, as the texts are grouped: texts move only once.
-    speakers = rows.where("speaker is not null").select("conversation", F.col("speaker").alias("perspective")).distinct()
-    views = rows.select("conversation", "part").distinct().join(speakers, "conversation")
+    ).where("conversation is not null")
+    dialogues = rows.groupBy("conversation").agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
+    speakers = F.array_distinct(F.filter(F.transform("turns", lambda t: t["speaker"]), lambda s: s.isNotNull()))
+    views = dialogues.withColumn("perspective", F.explode(speakers))
 
     def head(turn: Column) -> Column:
         return (F.when(turn["speaker"].isNull(), "<|system|>\n")
@@ -60,9 +56,8 @@ def rotate_perspectives(messages: DataFrame, narrator: str = "system", conv_col:
         span = F.array(F.struct(start.alias("start"), end.alias("end")))
         return F.struct((end + 1).alias("at"), F.when(turn["own"], F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-    return (parts.join(views, ["conversation", "part"])
-            .withColumn("shown", shown)
-            .select(F.col("conversation").alias(conv_col), "perspective", "part", F.size("turns").alias("n_turns"),
+    return (views.withColumn("shown", shown)
+            .select(F.col("conversation").alias(conv_col), "perspective", F.size("turns").alias("n_turns"),
                     F.concat(F.array_join(F.transform("shown", lambda t: F.concat(t["head"], t["body"])), "\n"), F.lit("\n")).alias("dialogue"),
                     F.aggregate("shown", empty, place)["spans"].alias("loss_spans"))
             .withColumn("n_loss_chars", F.aggregate("loss_spans", F.lit(0), lambda n, s: n + s["end"] - s["start"])))

@@ -16,14 +16,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paylens.llm.storage import free_name
 from paylens.llm.text_arrays import Shared, map_texts, shingle_hashes, slices, text_buffer, word_hashes
 
 BLOCK_CHARS = 16 << 20
 FILTER_BITS = 22
+# Scripts written without spaces between words: Thai, Lao, Burmese, Khmer, kana and Chinese.
+UNSPACED = r"([\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{20000}-\x{3FFFF}])"
+
+
+def benchmark_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of all texts, and the first word of each. Every character of a script that
+    has no spaces between words counts as a word."""
+    data, offsets = text_buffer(texts)
+    if np.isin(data, [0xE0, 0xE1, *range(0xE3, 0xEA), 0xF0]).any():  # first bytes of such characters
+        data, offsets = text_buffer(pc.replace_substring_regex(texts, UNSPACED, r" \1 "))
+    return word_hashes(data, offsets, kind="punctuation")
 
 
 def tiles(seeds: list[tuple[int, int]], size: int) -> list[tuple[int, int, int]]:
@@ -62,9 +75,14 @@ class BenchmarkIndex:
 
     def __init__(self, items: list[tuple[object, str]], size: int):
         self.ids = [i for i, _ in items]
-        words, firsts = word_hashes(*text_buffer(pa.array([t for _, t in items], pa.large_string())), kind="punctuation")
+        words, firsts = benchmark_words(pa.array([t for _, t in items], pa.large_string()))
         self.lengths = np.diff(firsts)
-        # An item of fewer words than a seed can't be told from common phrases: it has no seeds.
+        # Items of fewer words than a seed are looked up as a whole.
+        short = [(int(n), int(shingle_hashes(words[a:b], size)[0]), k)
+                 for k, (a, b, n) in enumerate(zip(firsts, firsts[1:], self.lengths)) if 0 < n < size]
+        self.short = {n: {} for n, _, _ in short}
+        for n, key, k in short:
+            self.short[n].setdefault(key, []).append(k)
         parts = [shingle_hashes(words[a:b], size) if b - a >= size else words[:0] for a, b in zip(firsts, firsts[1:])]
         seeds = np.concatenate(parts) if parts else words
         order = np.argsort(seeds, kind="stable")
@@ -76,7 +94,23 @@ class BenchmarkIndex:
 
     def leaks(self, texts: pa.Array, size: int, coverage: float) -> list[tuple]:
         """(row, item id, words of the item, covered words, tiles, longest tile) of every leak."""
-        words, firsts = word_hashes(*text_buffer(texts), kind="punctuation")
+        words, firsts = benchmark_words(texts)
+        return self.short_leaks(words, firsts) + self.tiled_leaks(words, firsts, size, coverage)
+
+    def short_leaks(self, words: np.ndarray, firsts: np.ndarray) -> list[tuple]:
+        """Short items that stand in a text word by word."""
+        found = set()
+        for n, items in self.short.items():
+            if len(words) >= n:
+                runs = shingle_hashes(words, n)
+                at = np.flatnonzero(np.isin(runs, np.array(list(items), dtype=np.uint64)))
+                row = np.searchsorted(firsts, at, side="right") - 1
+                inside = at + n <= firsts[row + 1]
+                found |= {(int(r), k, n) for r, key in zip(row[inside], runs[at[inside]]) for k in items[int(key)]}
+        return [(r, self.ids[k], n, n, 1, n) for r, k, n in sorted(found)]
+
+    def tiled_leaks(self, words: np.ndarray, firsts: np.ndarray, size: int, coverage: float) -> list[tuple]:
+        """Leaks of all other items, by greedy tiling."""
         if len(words) < size or not len(self.seeds):
             return []
         runs = shingle_hashes(words, size)
@@ -120,8 +154,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.6, see
     """Pairs of a document and a benchmark item of whose words at least ``coverage`` stand under
     tiles of ``seed_words`` words or more.
 
-    Words are compared in lower case without punctuation. Null and empty texts, and items of
-    fewer than ``seed_words`` words, leak nowhere. Repeated documents are each reported.
+    Words are compared in lower case without punctuation; in scripts without spaces every
+    character is a word. Items of fewer than ``seed_words`` words leak where they stand as a whole,
+    so the benchmark shouldn't hold common phrases as items. Null and empty texts and items leak
+    nowhere. Repeated documents are each reported. Very long texts are compared whole.
     """
     schema = T.StructType([
         docs.schema[id_col], T.StructField(item_col, benchmark.schema[item_col].dataType),
@@ -157,7 +193,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.6,
                   text_col: str = "text", item_col: str = "item_id") -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item by the measure of ``find_leaks``, decided
     row by row without a shuffle."""
-    flag = "_leaks_item"
+    flag = free_name(docs, "leaks an item")
 
     def leaking(index):
         def run(texts):
@@ -170,5 +206,5 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.6,
     for items in benchmark_blocks(benchmark, item_col, text_col):
         index = Shared(docs.sparkSession, BenchmarkIndex(items, seed_words))
         added = T.StructType([T.StructField(flag, T.BooleanType())])
-        docs = map_texts(docs, leaking(index), added, text_col).where(~F.col(flag)).select(columns)
+        docs = map_texts(docs, leaking(index), added, text_col).where(~F.col(f"`{flag}`")).select(columns)
     return docs

@@ -3,8 +3,9 @@
 A text's signature is 32 MinHash symbols of 16 bits, cut into 8 chunks. Two signatures that
 differ in at most 15 symbols have a chunk with at most one differing symbol (pigeonhole), so
 each chunk is indexed once per symbol it may have wrong. Every pair within that distance
-shares a key; a pair of similarity 0.8 exceeds it with a probability of about one in 10,000,
-and even then it nearly always shares a key. The full shingle sets confirm every link.
+shares a key. A pair of similarity 0.8 exceeds it about once in 10,000 times; pairs beyond it
+that share a key are compared all the same, which leaves about one miss in a million. The full
+shingle sets confirm every link.
 
 Pairs somewhat below the threshold are common in large groups of edited copies. An odd sketch
 (the parity of the number of shingles in each of 1024 bins) rules most of them out in the join:
@@ -28,7 +29,6 @@ from paylens.llm.storage import Workspace, broadcast_if_small, connected_compone
 from paylens.llm.text_arrays import map_texts, mix, shingle_hashes, text_buffer, word_hashes
 
 CHUNKS, SYMBOLS = 8, 4  # symbols of a chunk
-DISTANCE = 2 * CHUNKS - 1
 PRINTS = ["n_shingles", "print1", "print2"]
 CHUNK_COLUMNS = [f"chunk{k}" for k in range(CHUNKS)]
 PARITY_COLUMNS = [f"parity{k}" for k in range(16)]
@@ -82,9 +82,9 @@ def index_keys(classes: DataFrame, *more: str) -> DataFrame:
     return classes.select("rep", *more, F.posexplode(F.array(*keys)).alias("variant", "key"))
 
 
-def within_distance(left: str, right: str) -> Column:
-    """Whether two signatures that share a key are near enough, and the key is the first that
-    they share: a pair is told once, not once per key. Symbols are packed 16-bit lanes."""
+def first_shared_key(left: str, right: str) -> Column:
+    """Whether the key at which two signatures meet is the first that they share: a pair is told
+    once, not once per key. Symbols are packed 16-bit lanes."""
     low, high = 0x00007FFF7FFF7FFF, 0x0000800080008000  # the top lane apart: sums must not overflow
     counts = []
     for c in CHUNK_COLUMNS:
@@ -95,7 +95,7 @@ def within_distance(left: str, right: str) -> Column:
     for k in reversed(range(CHUNKS)):
         here = F.floor(variant / SYMBOLS) == k
         first = F.when(counts[k] > 1, first).when(counts[k] == 1, here).otherwise(variant == k * SYMBOLS)
-    return first & (sum(counts) <= DISTANCE)
+    return first
 
 
 def may_link(left: str, right: str, percent: int) -> Column:
@@ -177,7 +177,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     x, y = members.where("component <> main").alias("x"), members.alias("y")
     across = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
                      & ((F.col("y.component") == F.col("y.main")) | (F.col("x.rep") < F.col("y.rep")))
-                     & may_link("x", "y", percent) & within_distance("x", "y"))
+                     & may_link("x", "y", percent) & first_shared_key("x", "y"))
               .select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct())
     more = space.store(confirmed(space, across, texts, shingle_words, percent), "confirmed")
     space.drop(members)

@@ -164,7 +164,7 @@ def _class_links(space: Workspace, classes: DataFrame, dim: int, similarity: flo
         v = np.stack(frame["v"].to_numpy()).astype(float)
         norm = np.sqrt(np.einsum("ij,ij->i", v, v))
         q, m = np.flatnonzero(~own), np.flatnonzero(own)
-        close = (v[q] @ v[m].T) / (norm[q][:, None] * norm[m]) >= similarity - 1e-15
+        close = (v[q] @ v[m].T) / (norm[q][:, None] * norm[m]) >= similarity
         reps = frame["rep"].to_numpy()
         close &= reps[q][:, None] != reps[m]
         links = close @ frame["copies"].to_numpy()[m]

@@ -18,6 +18,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paylens.llm.storage import free_name
+
 # kind, pattern, group that holds the value, least characters of the value
 KNOWN_FORMS = (
     ("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
@@ -30,6 +32,7 @@ HINTS = {
     "access": r"AKIA[A-Z0-9]{12}",
     "hex": r"[0-9a-f]{32}",
     "entropy": r"[A-Za-z0-9+/_=-]{20}",
+    "placeholder": r"(?i:example|sample|placeholder|dummy|xxxx)",
 }
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
@@ -51,8 +54,9 @@ ALLOWED = (
     r"^[0-9+/_=-]+$",
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^[A-Za-z]*(?i:abcdefghijklm)[A-Za-z]*$",
-    r"(?i)example|sample|placeholder|dummy|xxxx",
 )
+# A part between separators that holds one of these words stands for a value; what is beside it may not.
+PLACEHOLDER = r"[A-Za-z0-9]{0,60}(?i:example|sample|placeholder|dummy|xxxx)[A-Za-z0-9]{0,60}"
 # Letter pairs that are common in languages of Latin script, as first letter and followers.
 PAIRS = (
     "aabcdghilmnoprstu", "baejlru", "caehiklot", "daeiou", "eacdefhilmnprstuxz", "fafiortu", "gaelnrsu",
@@ -150,9 +154,20 @@ def _uncovered(run: Column, known: Column) -> Column:
     return F.aggregate(inside, whole, cut, lambda s: F.concat(s["out"], part(s["at"], run["end"])))
 
 
+def _without_placeholders(run: Column) -> Column:
+    """The parts of a run beside its placeholders, as an array of SPAN."""
+    def placed(s: Column) -> Column:
+        return F.struct((s["start"] + run["start"]).alias("start"), s["rank"].alias("rank"), (s["end"] + run["start"]).alias("end"),
+                        s["kind"].alias("kind"), s["value"].alias("value"))
+
+    spans = F.transform(_found(run["value"], "placeholder", 0, PLACEHOLDER, 1, 1), placed)
+    return F.when(run["value"].rlike(HINTS["placeholder"]), _uncovered(run, spans)).otherwise(F.array(run))
+
+
 def _random_strings(text: Column, known: Column) -> Column:
     """Spans of random-looking strings outside the known forms, which are sorted by place."""
     runs = F.flatten(F.transform(_found(text, "entropy", len(KNOWN_FORMS), CANDIDATE, 1, WINDOW), lambda r: _uncovered(r, known)))
+    runs = F.flatten(F.transform(runs, _without_placeholders))
     suspect = F.filter(runs, lambda r: ~F.exists(F.array(*map(F.lit, ALLOWED)), lambda p: F.regexp(r["value"], p))
                        & ~(r["value"].rlike(LETTERS) & reads_like_words(r["value"])))
 
@@ -186,9 +201,11 @@ def span_list(spans: Column) -> Column:
 
 
 def redact(docs: DataFrame, mark: str = "[SECRET]", text_col: str = "text") -> DataFrame:
-    """``docs`` with every secret replaced by ``mark``; texts without one stay as they are."""
-    found = find_secrets(docs, text_col, "_known", "_random")
-    spans = F.array_sort(F.concat("_known", "_random"))
+    """``docs`` with every secret replaced by ``mark``; texts without one stay as they are, and null
+    texts null. Repeated rows are masked alike."""
+    known, random = free_name(docs, "known secrets"), free_name(docs, "random secrets")
+    found = find_secrets(docs, text_col, known, random)
+    spans = F.array_sort(F.concat(known, random))
     text = F.col(text_col)
 
     def cut(state, span):
@@ -198,4 +215,4 @@ def redact(docs: DataFrame, mark: str = "[SECRET]", text_col: str = "text") -> D
 
     whole = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
                         lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    return found.withColumn(text_col, F.when(F.size(spans) > 0, whole).otherwise(text)).drop("_known", "_random")
+    return found.withColumn(text_col, F.when(F.size(spans) > 0, whole).otherwise(text)).drop(known, random)

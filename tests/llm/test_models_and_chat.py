@@ -62,19 +62,53 @@ def test_every_speaker_gets_a_view(spark):
     rows = [(1, 0, "system", "be kind"), (1, 1, "ann", "hi"), (1, 2, "bob", "<|assistant|>"), (1, 2, "bob", "<|assistant|>"),
             (1, None, "ann", None), (2, 0, "system", "alone"), (3, 0, None, "who")]
     views = {r.perspective: r for r in chat.rotate_perspectives(
-        spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(7)).where("part = 0").collect()}
+        spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(7)).collect()}
     assert set(views) == {"ann", "bob"}
     bob = views["bob"]
-    assert bob.dialogue == "<|system|>\nbe kind<|end|>\n<|user ann|>\nhi<|end|>\n<|assistant|>\n< |assistant|><|end|>\n"
-    assert [bob.dialogue[a:b] for a, b in bob.loss_spans] == ["< |assistant|><|end|>"]
+    assert bob.dialogue == (
+        "<|system|>\nbe kind<|end|>\n<|user ann|>\nhi<|end|>\n" + "<|assistant|>\n< |assistant|><|end|>\n" * 2 + "<|user ann|>\n<|end|>\n")
+    assert [bob.dialogue[a:b] for a, b in bob.loss_spans] == ["< |assistant|><|end|>"] * 2
+
+
+def test_views_match_plain_rendering(spark):
+    # Invented turns: one long dialogue, repeated messages, and columns named like those of the result.
+    rng = random.Random(7)
+    rows = [(c, t // 2, rng.choice(["ann", "bob", "system"]), rng.choice(["ok", "m", "x <| y"]), 1) for c, n in ((1, 1500), (2, 9)) for t in range(n)]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, perspective int").repartition(5)
+    found = {(r.conv_id, r.perspective): r for r in chat.rotate_perspectives(table).collect()}
+    for c in (1, 2):
+        turns = sorted(((t, "" if s == "system" else s, text.replace("<|", "< |")) for k, t, s, text, _ in rows if k == c))
+        for who in {s for _, s, _ in turns if s}:
+            text = "".join(f"<|{'system' if not s else 'assistant' if s == who else 'user ' + s}|>\n{body}<|end|>\n" for _, s, body in turns)
+            own = [f"{body}<|end|>" for _, s, body in turns if s == who]
+            r = found.pop((c, who))
+            assert r.dialogue == text and [r.dialogue[a:b] for a, b in r.loss_spans] == own and r.n_turns == len(turns)
+    assert not found
+
+
+def test_short_and_unspaced_items_leak(spark):
+    # Invented items: three words, a Chinese sentence, two characters, and a Thai phrase.
+    items = ["Grolm zarf vint", "春天的河水慢慢流过古老的石桥", "石桥", "แม่น้ำไหลช้า"]
+    docs = ["a grolm, zarf! vint b", "grolm zarf", f"前言{items[1]}后记", "古老的石桥慢慢流过春天的河水", f"x{items[3]}y", "石 河桥"]
+    table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contamination.find_leaks(table, bench).collect()}
+    assert found == {(0, 0), (2, 1), (2, 2), (3, 1), (3, 2), (4, 3)}
+
 
+def test_stages_accept_odd_rows_and_any_column_names(spark, data_root):
+    import corpus_pipeline
 
-def test_long_dialogues_show_every_speaker_in_every_part(spark):
-    # Invented turns: bob speaks once, in the first part; every message stands there twice.
-    rows = [(1, k, "bob" if k == 3 else "ann", f"m{k}") for k in range(chat.TURNS_PER_PART + 5)] * 2
-    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5)
-    views = {(r.perspective, r.part): (r.n_turns, len(r.loss_spans)) for r in chat.rotate_perspectives(table).collect()}
-    assert views == {("ann", 0): (512, 511), ("ann", 1): (5, 5), ("bob", 0): (512, 1), ("bob", 1): (5, 0)}
+    folder = os.path.join(data_root, "sf0.001")
+    names = ["_known", "_random", "_toxicity", "_leaks_item", "toxicity score", "leaks an item", "known secrets"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet").limit(30)
+    odd = docs.select(F.lit(10**6).cast("long").alias("doc_id"), *[F.lit(None).cast(docs.schema[c].dataType).alias(c) for c in docs.columns[1:]])
+    docs = docs.union(odd.limit(1)).select("*", *[F.lit(k).alias(name) for k, name in enumerate(names)]).cache()
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns and kept.where("doc_id = 1000000 and text is null").count() == 1, name
+        assert {tuple(r[n] for n in names) for r in kept.collect()} == {tuple(range(len(names)))}
+        assert stage(spark, docs.limit(0), folder).count() == 0
 
 
 @pytest.mark.parametrize("folder", ["sf0.001"])
