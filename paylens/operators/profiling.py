@@ -22,7 +22,6 @@ from paylens.operators.cleaning import (
     CLEAN_TRIPS_SQL,
     FILTER_FUNNEL_SQL,
     RULES,
-    clean_trips,
     dedup_rows,
     filter_funnel,
     funnel_counts,
