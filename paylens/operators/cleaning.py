@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -76,6 +78,7 @@ RULES: list[Rule] = [
     Rule(6, f"pickup in [{WINDOW_START}, {WINDOW_END})", _in_window),
     Rule(7, "0 < trip_duration < 180", lambda: (F.col("trip_duration") > 0) & (F.col("trip_duration") < 180)),
 ]
+PAYMENT_STEP = 5
 
 
 def unreviewed_columns(df: DataFrame, reviewed: list[str] = RAW_COLUMNS) -> list[str]:
@@ -115,13 +118,9 @@ def label_names(code: str | Column = "payment_type") -> Column:
     return F.try_element_at(F.create_map(*pairs), c.cast("bigint"))
 
 
-def clean_deduplicated(d: DataFrame, keep_id: bool = False, keep_pickup: bool = False) -> DataFrame:
-    """Rules, derived columns and labels applied to rows already unique in all raw columns."""
-    if keep_id:
-        d = d.withColumn("trip_id", F.xxhash64(*RAW_COLUMNS))
-    p = with_duration(drop_columns(d))
-    kept = p.filter(all_rules())
-    cols = [
+def clean_features() -> list[Column]:
+    """The eleven feature columns of the clean table, from rows with their ``trip_duration``."""
+    return [
         F.col("trip_distance"),
         F.col("fare_amount"),
         F.col("trip_duration"),
@@ -133,8 +132,16 @@ def clean_deduplicated(d: DataFrame, keep_id: bool = False, keep_pickup: bool =
         day_of_week("tpep_pickup_datetime").alias("day_of_week"),
         F.col("VendorID"),
         airport_flag("PULocationID", "DOLocationID").alias("is_airport"),
-        label_names("payment_type").alias(LABEL),
     ]
+
+
+def clean_deduplicated(d: DataFrame, keep_id: bool = False, keep_pickup: bool = False) -> DataFrame:
+    """Rules, derived columns and labels applied to rows already unique in all raw columns."""
+    if keep_id:
+        d = d.withColumn("trip_id", F.xxhash64(*RAW_COLUMNS))
+    p = with_duration(drop_columns(d))
+    kept = p.filter(all_rules())
+    cols = [*clean_features(), label_names("payment_type").alias(LABEL)]
     if keep_id:
         cols.append(F.col("trip_id"))
     if keep_pickup:
@@ -153,6 +160,41 @@ def clean_trips(raw: DataFrame, keep_id: bool = False, keep_pickup: bool = False
     return clean_deduplicated(dedup_rows(raw.select(*RAW_COLUMNS)), keep_id, keep_pickup)
 
 
+def unpaid_trips(deduplicated: DataFrame) -> DataFrame:
+    """Clean trips whose payment isn't known yet: every rule but the one on the payment code.
+
+    Pickup time, the eleven features, and ``payment_type`` as delivered.
+    """
+    rules = [r for r in RULES if r.step != PAYMENT_STEP]
+    kept = with_duration(deduplicated).filter(all_rules(rules))
+    features = [c for c in CLEAN_COLUMNS if c != LABEL]
+    return kept.select("tpep_pickup_datetime", *clean_features(), "payment_type").dropna(subset=features)
+
+
+def rejected_trips(raw: DataFrame, copies_per_task: int = 100_000) -> DataFrame:
+    """Every raw trip that is not in the clean table, unchanged, with the reason in ``step``.
+
+    0: a surplus copy of a row equal in all raw columns; 1 to 7: the first rule that the
+    remaining copy fails; 8: it passes all rules, but lacks a value that the clean table needs.
+    ``is_refund`` marks fares below 0.
+
+    Equal rows are counted, and only the rejected ones are written out again, in parts, so that
+    a row repeated very often fills neither one group nor one task.
+    """
+    counted = with_duration(raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies")))
+    needed = [c.isNull() for c in clean_features()]
+    step = F.coalesce(*[F.when(~r.keep_expr(), r.step) for r in RULES],
+                      F.when(reduce(or_, needed), len(RULES) + 1))
+    surplus = F.col("_copies") - 1
+    parts = F.transform(F.sequence(F.lit(0).cast("bigint"), F.floor(surplus / copies_per_task)), lambda i: F.struct(
+        F.lit(0).alias("step"), F.least(surplus - i * copies_per_task, F.lit(copies_per_task)).alias("_times"), i.alias("_part")))
+    last = F.struct(F.col("_step").alias("step"), F.lit(1).cast("bigint").alias("_times"), F.lit(-1).cast("bigint").alias("_part"))
+    reasons = counted.withColumn("_step", step).filter((surplus > 0) | F.col("_step").isNotNull()).select(
+        *RAW_COLUMNS, F.inline(F.concat(parts, F.array(last)))).filter("step IS NOT NULL AND _times > 0")
+    rows = reasons.repartition(*RAW_COLUMNS, "_part").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "_times")))
+    return rows.select(*RAW_COLUMNS, "step", F.coalesce(F.col("fare_amount") < 0, F.lit(False)).alias("is_refund"))
+
+
 def rule_counts(rules: list[Rule] = RULES) -> list[Column]:
     """Aggregates over deduplicated rows with their duration: n0 = rows, n<i> = rows passing rules 1..i."""
     running = F.lit(True)
@@ -327,6 +369,27 @@ SELECT CAST(step AS INTEGER) AS step, rule, CAST(b AS BIGINT) AS before_rows, CA
 FROM s
 """
 
+REJECTED_TRIPS_SQL = """
+WITH c AS (SELECT *, row_number() OVER (PARTITION BY ALL_COLUMNS) AS copy,
+                  date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) / 6e7 AS trip_duration FROM trips),
+s AS (
+  SELECT *, CASE WHEN copy > 1 THEN 0
+                 WHEN NOT coalesce(fare_amount > 0, false) THEN 1
+                 WHEN NOT coalesce(trip_distance > 0, false) THEN 2
+                 WHEN NOT coalesce(trip_distance < 200, false) THEN 3
+                 WHEN coalesce(fare_amount >= 100 AND trip_distance < 1, false) THEN 4
+                 WHEN NOT coalesce(payment_type IN (0, 1, 2), false) THEN 5
+                 WHEN NOT coalesce(tpep_pickup_datetime >= TIMESTAMP '2026-05-01 00:00:00'
+                                   AND tpep_pickup_datetime < TIMESTAMP '2026-06-01 00:00:00', false) THEN 6
+                 WHEN NOT coalesce(trip_duration > 0 AND trip_duration < 180, false) THEN 7
+                 WHEN cbd_congestion_fee IS NULL OR tolls_amount IS NULL OR PULocationID IS NULL
+                      OR DOLocationID IS NULL OR VendorID IS NULL THEN 8 END AS step
+  FROM c
+)
+SELECT * EXCLUDE (copy, trip_duration, step), step, coalesce(fare_amount < 0, false) AS is_refund
+FROM s WHERE step IS NOT NULL
+""".replace("ALL_COLUMNS", ", ".join(RAW_COLUMNS))
+
 ENCODE_LABELS_SQL = f"""
 SELECT payment_label,
        CAST(CASE payment_label WHEN 'Flex Fare' THEN 0 WHEN '신용카드' THEN 1 WHEN '현금' THEN 2 END AS INTEGER) AS label,

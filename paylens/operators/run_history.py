@@ -33,6 +33,14 @@ def typed_value(record: Column, path: str, kind: str) -> Column:
     return F.when(fits, F.try_variant_get(record, path, kind))
 
 
+def usable_files(records: DataFrame) -> DataFrame:
+    """The newest version of every file; ``usable`` if it is complete and declares the (known)
+    stage that its name says."""
+    usable = F.col("parsed") & (F.col("status") == "complete") & (F.col("declared_stage") == F.col("stage"))
+    return envelope_fields(latest_versions(records)).withColumn(
+        "usable", F.coalesce(usable & F.col("stage").isin(*STAGES), F.lit(False)))
+
+
 def run_history(records: DataFrame) -> DataFrame:
     """Sizes, scores and consistency of every run, with a rank among the consistent ones.
 
@@ -41,10 +49,8 @@ def run_history(records: DataFrame) -> DataFrame:
     add up and agree. Consistent runs are ranked by macro F1, ties by run id.
     """
     latest = latest_versions(records)
-    usable = F.col("parsed") & (F.col("status") == "complete") & (F.col("declared_stage") == F.col("stage"))
-    files = envelope_fields(latest).withColumn("usable", F.coalesce(usable & F.col("stage").isin(*STAGES), F.lit(False)))
     record = F.when(F.col("usable"), F.try_parse_json("body"))
-    runs = files.withColumn("record", record).groupBy("run_id").agg(
+    runs = usable_files(records).withColumn("record", record).groupBy("run_id").agg(
         F.count_if("usable").cast("int").alias("n_complete"),
         *[F.max(F.when(F.col("stage") == stage, typed_value(F.col("record"), path, kind))).alias(name)
           for name, (stage, path, kind) in FIELDS.items()])

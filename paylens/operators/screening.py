@@ -11,11 +11,12 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylens.operators.correlation import pairwise_pearson
 from paylens.operators.logit import fit_logits
+from paylens.operators.profiling import pearson
 from paylens.trips import BLOCKS
 
 
@@ -114,6 +115,24 @@ def with_hour_onehot(df: DataFrame, levels: list[int] | None = None) -> tuple[Da
     return df.select("*", *[(F.col("hour") == h).cast("double").alias(f"hour_{h}") for h in levels[1:]]), names
 
 
+def correlation_screen(feats: DataFrame, blocks: dict[str, list[str]] = BLOCKS, target: str = "is_cash") -> DataFrame:
+    """Every feature of the blocks by its correlation with the target, strongest first.
+
+    A feature or target with a single value has no correlation and comes last.
+    """
+    features = [(block, c) for block, cols in blocks.items() for c in cols]
+
+    def r(c: str) -> Column:
+        # Sums of squares of a constant column can differ from 0 by rounding, so its range decides.
+        varies = (F.min(c) < F.max(c)) & (F.min(target) < F.max(target))
+        return F.when(varies, pearson(c, target)[0])
+
+    found = feats.agg(*[r(c).alias(f"r_{c}") for _, c in features]).select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.lit(block).alias("block"), F.col(f"r_{c}").alias("r")) for block, c in features])))
+    order = Window.partitionBy(F.lit(1)).orderBy(F.abs("r").desc_nulls_last(), "feature")
+    return found.withColumn("rank", F.row_number().over(order).cast("int"))
+
+
 class Screening:
     """Fits on one cached fitting table; all fits of an analysis share the same rows."""
 
@@ -176,5 +195,4 @@ class Screening:
         rows = [(c, b, self.r2(base + [c])) for c in candidates]
         df = self.spark.createDataFrame(rows, "feature string, base_r2 double, with_r2 double")
         df = df.withColumn("gain", F.round(F.col("with_r2") - F.col("base_r2"), 4))
-        from pyspark.sql import Window
         return df.withColumn("rank", F.row_number().over(Window.orderBy(F.col("gain").desc(), "feature")).cast("int"))

@@ -25,7 +25,7 @@ import numpy as np
 from pyspark import inheritable_thread_target, keyword_only
 from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import (
@@ -342,6 +342,37 @@ def fit_classifier(weighted: DataFrame, family: str, params: dict | None = None,
     return [make_classifier(family, params or {}, float(total), seed).fit(weighted), ClassScores()]
 
 
+def ablated_cells(train: DataFrame, test: DataFrame, removed: dict[str, list[str]], family: str, params: dict | None = None,
+                  seed: int = SEED, parallel: int = 4) -> DataFrame:
+    """Confusion counts (removed, actual, predicted, n) of one model per entry of ``removed``,
+    each fitted without the inputs that the entry lists.
+
+    Encodings, medians and scales of an input depend on no other input, so the rows are prepared
+    once, and each model gets the vectors without the slots of its removed inputs.
+    """
+    preparation, rows = fit_preparation(train)
+    names = preparation.stages[-1].getInputCols()
+    weighted = with_balanced_weights(rows).select("label", "weight", F.col("features").alias("all")).persist()
+    held_out = preparation.transform(test).select("label", F.col("features").alias("all")).persist()
+
+    @inheritable_thread_target(train.sparkSession)
+    def cells(entry: tuple[str, list[str]]) -> list[tuple]:
+        name, inputs = entry
+        slots = [i for i, c in enumerate(names) if not any(c == f"f_{x}" or c.startswith(f"f_{x}_te_") for x in inputs)]
+        kept = VectorSlicer(inputCol="all", outputCol="features", indices=slots)
+        model = PipelineModel(fit_classifier(kept.transform(weighted), family, params, seed))
+        counts = model.transform(kept.transform(held_out)).groupBy("label", "predicted").count().collect()
+        return [(name, r["label"], r["predicted"], r["count"]) for r in counts]
+
+    try:
+        with ThreadPoolExecutor(parallel) as pool:
+            found = [row for part in pool.map(cells, removed.items()) for row in part]
+    finally:
+        weighted.unpersist()
+        held_out.unpersist()
+    return train.sparkSession.createDataFrame(found, "removed string, actual int, predicted int, n bigint")
+
+
 def class_scores(scored: DataFrame, label: str = "label") -> DataFrame:
     """Per class on scored rows: label name, support, precision, recall, F1."""
     cells = confusion_cells(scored, actual=label, predicted="predicted", by=[])

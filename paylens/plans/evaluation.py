@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.operators import intervals
 from paylens.operators import metrics as M
 from paylens.session import scratch_path
 from paylens.sources import read_run_log, read_test_predictions, write_parquet
@@ -36,6 +37,11 @@ def cash_threshold_curve(spark: SparkSession, folder: str) -> DataFrame:
     return M.cash_threshold_curve(read_test_predictions(spark, folder))
 
 
+def metric_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores per run with 95 % intervals, so that runs aren't ranked on noise."""
+    return intervals.metric_intervals(read_test_predictions(spark, folder))
+
+
 def run_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return M.run_leaderboard(read_run_log(spark, folder))
 

@@ -109,6 +109,13 @@ def filter_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.filter_funnel(read_trips(spark, folder))
 
 
+def rejected_trips(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
+    """Store every raw trip that cleaning removes, with the reason, and return the stored table."""
+    path = output_path or scratch_path(spark, "rejected_trips")
+    write_parquet(cleaning.rejected_trips(read_trips(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
 def encode_labels(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.encode_labels(clean_table(spark, folder))
 

@@ -7,6 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.operators import cash_rates
 from paylens.operators import encoding as E
 from paylens.operators import features as FE
 from paylens.operators import sampling as S
@@ -142,6 +143,16 @@ def export_feature_sets(spark: SparkSession, folder: str, output_root: str | Non
     return out
 
 
+def zone_cash_excess(spark: SparkSession, folder: str) -> DataFrame:
+    """Zones where more or fewer trips are paid in cash than their kind of trips explains."""
+    return cash_rates.zone_cash_excess(stored_card_cash_table(spark, folder))
+
+
+def encoding_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """Spread of the out-of-fold encodings over the folds, per zone and route."""
+    return cash_rates.encoding_stability(encoded_features(spark, folder))
+
+
 def encoding_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
     return encoding_summary(encoded_features(spark, folder))
 

@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paylens.operators import encoding as E
 from paylens.operators import sampling as S
 from paylens.operators import training as TR
 from paylens.operators.cleaning import label_codes
@@ -17,7 +18,7 @@ from paylens.plans.evaluation import append_run_log_row
 from paylens.plans.sampling import split_table
 from paylens.session import scratch_path
 from paylens.sources import read_run_log, write_parquet
-from paylens.trips import CLASS_NAMES, CLEAN_COLUMNS, LABEL, NUM, SEED, TEST_SHARE, TUNING_ROWS
+from paylens.trips import CASH, CLASS_NAMES, CLEAN_COLUMNS, LABEL, NUM, SEED, TEST_SHARE, TUNING_ROWS
 
 TRIALS = 20
 # The best of 20 logistic trials of tune_models on May trips; scoring jobs fit this model.
@@ -63,6 +64,48 @@ def two_stage_comparison(spark: SparkSession, folder: str, family: str = "logist
     return scores.withColumn("macro_f1", F.avg("f1").over(Window.partitionBy("approach")))
 
 
+def class_weight_tradeoff(spark: SparkSession, folder: str, family: str = "logistic", params: dict | None = None) -> DataFrame:
+    """Scores per class of the payment model with plain, balanced and undersampled training rows.
+
+    Undersampling keeps the smallest class whole and as many random rows of every other class.
+    """
+    train, test = labelled_split(spark, folder)
+    smallest = min(S.class_counts(train).values(), default=0)
+    models = {"none": TR.fit_chain(train, family, params, balanced=False), "balanced": TR.fit_chain(train, family, params),
+              "undersampled": TR.fit_chain(S.sample_per_class(train, smallest, SEED), family, params, balanced=False)}
+    scored, done = test, []
+    for weighting, model in models.items():
+        scored = model.transform(scored).select(*test.columns, *done, F.col("predicted").alias(weighting))
+        done.append(weighting)
+    cells = scored.groupBy("label", *models).agg(F.count(F.lit(1)).alias("n")).select(
+        F.col("label").alias("actual"), "n", F.inline(F.array(*[
+            F.struct(F.lit(w).alias("weighting"), F.col(w).alias("predicted")) for w in models])))
+    return with_overall_scores(label_scores(cells, ["weighting"]), "weighting")
+
+
+def with_overall_scores(scores: DataFrame, by: str) -> DataFrame:
+    """Accuracy and macro F1 of each group, on every row of its per-class scores."""
+    group = Window.partitionBy(by)
+    return scores.withColumn("accuracy", F.sum("n_correct").over(group) / F.sum("support").over(group)).withColumn(
+        "macro_f1", F.avg("f1").over(group))
+
+
+def feature_ablation(spark: SparkSession, folder: str, family: str = "logistic", params: dict | None = None) -> DataFrame:
+    """What the payment model loses on the test rows without each of its inputs.
+
+    The two zones and the route go together, as each is nearly known from the others.
+    """
+    train, test = labelled_split(spark, folder)
+    removed = {"none": [], "zones": E.KINDS, **{c: [c] for c in TR.PLAIN_INPUTS}}
+    scores = with_overall_scores(label_scores(TR.ablated_cells(train, test, removed, family, params), ["removed"]), "removed")
+    cash = F.col("label") == CASH
+    found = scores.groupBy("removed").agg(
+        F.sum("support").alias("n_test"), F.max("accuracy").alias("accuracy"), F.max("macro_f1").alias("macro_f1"),
+        F.max(F.when(cash & (F.col("support") > 0), F.col("recall"))).alias("cash_recall"))
+    whole = F.max(F.when(F.col("removed") == "none", F.col("macro_f1"))).over(Window.partitionBy(F.lit(1)))
+    return found.withColumn("loss", whole - F.col("macro_f1"))
+
+
 def train_random_forest(spark: SparkSession, folder: str) -> DataFrame:
     return _evaluate(spark, folder, "random_forest")
 

@@ -10,13 +10,17 @@ micro-batches as the source limits allow, and stops.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.operators import cleaning, metrics, records
+from paylens.operators.training import fit_chain
+from paylens.plans.forecasts import CUTOFF, past_and_new
+from paylens.session import scratch_path
 from paylens.sources.tables import PREDICTIONS_SCHEMA, STAGE_RECORDS_SCHEMA, normalise_nan
 from paylens.streaming.tables import VersionedTable
-from paylens.trips import RAW_COLUMNS, RAW_SCHEMA
+from paylens.trips import CLASS_NAMES, CLEAN_COLUMNS, PROBABILITY_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -55,6 +59,24 @@ def clean_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
     return spark.read.parquet(output)
 
 
+def score_stream(spark: SparkSession, source: str, model_path: str, output: str, checkpoint: str, cutoff: str,
+                 max_files: int = 1000) -> DataFrame:
+    """Append the predicted payment class of newly arrived trips to ``output``; return the table.
+
+    Trips picked up before the cutoff are passed over. Rows equal in all raw columns count once,
+    whichever batch brings them. How a trip was paid is passed on, but never looked at.
+    """
+    raw = normalise_nan(_source(spark, source, RAW_SCHEMA, max_files).select(*RAW_COLUMNS))
+    new = raw.filter(F.col("tpep_pickup_datetime") >= F.lit(cutoff).cast("timestamp_ntz"))
+    trips = cleaning.unpaid_trips(new.dropDuplicates(RAW_COLUMNS))
+    scored = PipelineModel.load(model_path).transform(trips)
+    names = F.element_at(F.array(*[F.lit(CLASS_NAMES[c]) for c in metrics.CODES]), F.col("predicted") + 1)
+    scored = scored.select(*trips.columns, names.alias("predicted_label"), *PROBABILITY_COLUMNS.values())
+    _run(spark, scored.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
+         .outputMode("append"), "score_trips")
+    return spark.read.schema(scored.schema).parquet(output)
+
+
 def funnel_stream(spark: SparkSession, source: str, output: str, checkpoint: str, max_files: int = 1000) -> DataFrame:
     """Keep the seven funnel counts of all trips read so far in ``output``."""
     raw = normalise_nan(_source(spark, source, RAW_SCHEMA, max_files).select(*RAW_COLUMNS))
@@ -136,7 +158,6 @@ def stage_audit_stream(spark: SparkSession, source: str, output: str, checkpoint
 
 
 def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    from paylens.session import scratch_path
     base = scratch_path(spark, name)
     return f"{base}/output", f"{base}/checkpoint"
 
@@ -146,6 +167,16 @@ def streaming_clean_trips(spark: SparkSession, folder: str) -> DataFrame:
     return clean_stream(spark, f"{folder}/trips.parquet", out, ckpt)
 
 
+def score_arriving_trips(spark: SparkSession, folder: str, cutoff: str = CUTOFF, family: str = "logistic",
+                         params: dict | None = None) -> DataFrame:
+    """Fit and save the payment model on trips before the cutoff, and score later ones as they arrive."""
+    past, _ = past_and_new(spark, folder, cutoff)
+    model_path = scratch_path(spark, "arrivals_model")
+    fit_chain(past.select(*CLEAN_COLUMNS, cleaning.label_codes().alias("label")), family, params).save(model_path)
+    out, ckpt = _paths(spark, "stream_scores")
+    return score_stream(spark, f"{folder}/trips.parquet", model_path, out, ckpt, cutoff)
+
+
 def streaming_filter_funnel(spark: SparkSession, folder: str) -> DataFrame:
     out, ckpt = _paths(spark, "stream_funnel")
     return funnel_stream(spark, f"{folder}/trips.parquet", out, ckpt)
