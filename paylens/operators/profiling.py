@@ -12,6 +12,8 @@ Patterns used throughout, so that each job is a single pass over its input:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -128,28 +130,18 @@ def missing_by_column(df: DataFrame) -> DataFrame:
     )
 
 
-def column_profile(df: DataFrame, approximate: bool = False) -> DataFrame:
-    """Type name, nulls and distinct count of every column (exact unless asked)."""
-    distinct = (lambda c: F.approx_count_distinct(c, 0.01)) if approximate else F.count_distinct
-    agg = df.agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(df.columns)],
-        *[distinct(F.col(c)).alias(f"_dist_{i}") for i, c in enumerate(df.columns)],
-    )
-    rows = rows_from(
-        agg,
-        [
-            F.struct(
-                F.lit(f.name).alias("column"),
-                F.lit(f.dataType.simpleString()).alias("type"),
-                F.col(f"_null_{i}").cast("bigint").alias("n_null"),
-                F.try_divide(F.lit(100.0) * F.col(f"_null_{i}"), F.col("_n")).alias("null_pct"),
-                F.col(f"_dist_{i}").cast("bigint").alias("n_distinct"),
-            )
-            for i, f in enumerate(df.schema.fields)
-        ],
-    )
-    return rows
+def column_profile(df: DataFrame) -> DataFrame:
+    """Type name, nulls and exact distinct count of every column.
+
+    Each column is read and grouped on its own: several distinct counts in one aggregate would
+    copy every row once per column.
+    """
+    value, n = F.col("value"), F.col("n")
+    n_null = F.coalesce(F.sum(F.when(value.isNull(), n)), F.lit(0).cast("bigint"))
+    parts = [df.groupBy(F.col(f.name).alias("value")).agg(F.count(F.lit(1)).alias("n")).agg(
+        F.lit(f.name).alias("column"), F.lit(f.dataType.simpleString()).alias("type"), n_null.alias("n_null"),
+        F.try_divide(100.0 * n_null, F.sum(n)).alias("null_pct"), F.count(value).alias("n_distinct")) for f in df.schema.fields]
+    return reduce(DataFrame.unionByName, parts)
 
 
 # ---------------------------------------------------------------- numeric summaries

@@ -448,7 +448,7 @@ def sample_params(space: dict, rng: np.random.RandomState) -> dict:
 
 def tune(rows: DataFrame, families: list[str], trials: int = 20, seed: int = SEED, folds: int = 3,
          space: dict | None = None, parallel: int = 4) -> DataFrame:
-    """Seeded random search scored by cross-validated macro F1; one row per trial.
+    """Seeded random search scored by macro F1, its mean and spread over the folds; one row per trial.
 
     All trials share the prepared folds, and ``parallel`` of them are fitted at a time.
     """
@@ -458,13 +458,14 @@ def tune(rows: DataFrame, families: list[str], trials: int = 20, seed: int = SEE
     prepared = prepared_folds(rows, folds)
 
     @inheritable_thread_target(rows.sparkSession)
-    def score(trial: tuple) -> float:
-        return float(np.mean(fold_scores(prepared, trial[0], trial[2], seed)))
+    def score(trial: tuple) -> tuple[float, float]:
+        scores = fold_scores(prepared, trial[0], trial[2], seed)
+        return float(np.mean(scores)), float(np.std(scores))
 
     with ThreadPoolExecutor(parallel) as pool:
         scores = list(pool.map(score, plan))
     release(prepared)
-    best = max(range(len(plan)), key=lambda i: (scores[i], -i), default=None)
-    found = [(family, t, json.dumps(params, sort_keys=True), scores[i], i == best) for i, (family, t, params) in enumerate(plan)]
+    best = max(range(len(plan)), key=lambda i: (scores[i][0], -i), default=None)
+    found = [(family, t, json.dumps(params, sort_keys=True), *scores[i], i == best) for i, (family, t, params) in enumerate(plan)]
     return rows.sparkSession.createDataFrame(
-        found, "family string, trial int, params string, cv_macro_f1 double, is_best boolean")
+        found, "family string, trial int, params string, cv_macro_f1 double, cv_std double, is_best boolean")

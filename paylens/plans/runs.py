@@ -25,6 +25,10 @@ from paylens.sources import read_trips, write_parquet
 from paylens.trips import CLASS_NAMES
 
 
+CORRELATED = 0.8
+RUN_FAMILIES = ["logistic"]
+
+
 def _write_all(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> DataFrame:
     rows = []
     for name, df in tables.items():
@@ -59,8 +63,12 @@ def feature_analysis_report(spark: SparkSession, folder: str, output_root: str |
 
 
 def full_training_run(spark: SparkSession, folder: str, run_id: str | None = None,
-                      output_root: str | None = None) -> DataFrame:
-    """Prepare trips, analyse, train and evaluate, write the five stage records and the report."""
+                      output_root: str | None = None, families: list[str] = RUN_FAMILIES, trials: int = 8) -> DataFrame:
+    """Prepare trips, analyse, train and evaluate, write the five stage records and the report.
+
+    The model is the best of ``trials`` parameter sets per family. Boosted families can be named
+    too, but a search over them takes hours.
+    """
     run_id = run_id or f"run-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S')}"
     root = output_root or scratch_path(spark, "training_run")
     now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
@@ -69,8 +77,10 @@ def full_training_run(spark: SparkSession, folder: str, run_id: str | None = Non
     quality = P.quality_summary(raw).first()
     classes = P.class_distribution(clean).orderBy("rank").collect()
     missing = P.missing_by_column(raw).orderBy("rank").collect()
+    correlated = P.high_correlation_pairs(raw, CORRELATED).collect()
     pre = P.preprocessing_summary(raw).first()
-    result = training.fit_and_evaluate(spark, folder, model_path=f"{root}/model", log_path=f"{root}/run_log")
+    result = training.fit_and_evaluate(spark, folder, trials, model_path=f"{root}/model",
+                                       log_path=f"{root}/run_log", families=families)
     report = result["report"]
     metrics = report.collect()
     cells = result["cells"].withColumn("_g", F.lit(1))
@@ -96,7 +106,9 @@ def full_training_run(spark: SparkSession, folder: str, run_id: str | None = Non
                 "missing_cell_count": quality["missing_cells"], "duplicate_row_count": quality["duplicate_rows"],
                 "outlier_count": quality["removed_by_outlier_rules"],
                 "outlier_rules": ["trip_distance < 200", "NOT (fare_amount >= 100 AND trip_distance < 1)"],
-                "correlation_threshold": 0.8, "high_correlation_features": [],
+                "correlation_threshold": CORRELATED,
+                "high_correlation_features": [{"feature_a": r["column_a"], "feature_b": r["column_b"], "correlation": r["r"]}
+                                              for r in correlated],
                 "missing_by_column": [{"column": r["column"], "count": r["n_null"], "ratio": r["share"]} for r in missing],
                 "class_distribution": [{"label": r["payment_label"], "count": r["n"], "ratio": r["share"]}
                                        for r in classes],
@@ -117,11 +129,11 @@ def full_training_run(spark: SparkSession, folder: str, run_id: str | None = Non
                             "test_samples": test_n, "random_seed": 42},
                   "model": {"id": run_id, "name": result["family"], "library": "pyspark.ml",
                             "parameters": {k: str(v) for k, v in result["params"].items()},
-                            "training_seconds": 0.0, "artifact_path": f"{root}/model"}},
+                            "training_seconds": result["seconds"], "artifact_path": f"{root}/model"}},
         "evaluation": {"model_id": run_id,
                        "metrics": {k: overall[k] for k in ("accuracy", "macro_precision", "macro_recall", "macro_f1",
                                                            "weighted_f1")},
-                       "cross_validation": {"metric": "macro_f1", "mean": result["cv_macro_f1"], "std": None,
+                       "cross_validation": {"metric": "macro_f1", "mean": result["cv_macro_f1"], "std": result["cv_std"],
                                             "folds": 3},
                        "class_metrics": [{"label": r["label"], "precision": r["precision"], "recall": r["recall"],
                                           "f1": r["f1"], "support": r["support"]} for r in ordered],

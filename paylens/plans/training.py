@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -202,22 +203,24 @@ def cross_validate(spark: SparkSession, folder: str, family: str = "logistic", p
 
 def tune_models(spark: SparkSession, folder: str, trials: int = TRIALS, space: dict | None = None,
                 families: list[str] = FAMILIES) -> DataFrame:
-    return TR.tune(tuning_rows(spark, folder), families, trials, SEED, 3, space or TR.SEARCH_SPACE)
+    return TR.tune(tuning_rows(spark, folder), families, trials, SEED, 3, space or TR.SEARCH_SPACE).drop("cv_std")
 
 
 def fit_and_evaluate(spark: SparkSession, folder: str, trials: int = TRIALS, space: dict | None = None,
-                     log_path: str | None = None, model_path: str | None = None) -> dict:
+                     log_path: str | None = None, model_path: str | None = None, families: list[str] = FAMILIES) -> dict:
     """Tune, refit the best on all training rows, evaluate, save, verify the reload, log the run.
 
     Returns the class report, the confusion cells of the test rows, the chosen family and
-    parameters, the CV score and the paths written.
+    parameters, the CV score and its spread, the seconds of the last fit, and the paths written.
     """
     train, test = labelled_split(spark, folder)
     rows = S.stratified_kfold(S.stratified_subsample(train, TUNING_ROWS, SEED), 3, SEED).cache()
-    trials_df = TR.tune(rows, FAMILIES, trials, SEED, 3, space or TR.SEARCH_SPACE).cache()
+    trials_df = TR.tune(rows, families, trials, SEED, 3, space or TR.SEARCH_SPACE).cache()
     best = trials_df.filter("is_best").first()
     params = json.loads(best["params"])
+    started = time.monotonic()
     model = TR.fit_chain(train, best["family"], params)
+    seconds = time.monotonic() - started
     scored = model.transform(test).cache()
     report = TR.class_scores(scored).cache()
     cells = TR.confusion_cells(scored, actual="label", predicted="predicted", by=[]).withColumnRenamed(
@@ -231,7 +234,7 @@ def fit_and_evaluate(spark: SparkSession, folder: str, trials: int = TRIALS, spa
     n_train = train.count()
     row = {"run_at": dt.datetime.now().strftime("%Y-%m-%d %H:%M:%S"), "data_file": folder, "n_rows": n_train,
            "n_features": 11, "best_model": best["family"], "best_params": json.dumps(params, sort_keys=True),
-           "n_trials": trials * len(FAMILIES), "cv_folds": 3, "seed": SEED, "test_size": TEST_SHARE,
+           "n_trials": trials * len(families), "cv_folds": 3, "seed": SEED, "test_size": TEST_SHARE,
            "class_weight": True, "scale": True, "cv_macro_f1": float(best["cv_macro_f1"]),
            "test_accuracy": float(acc), "test_macro_f1": float(f1), "model_path": mpath}
     if log_path is None:
@@ -239,7 +242,7 @@ def fit_and_evaluate(spark: SparkSession, folder: str, trials: int = TRIALS, spa
         write_parquet(read_run_log(spark, folder), log_path, mode="append")
     append_run_log_row(spark, log_path, row)
     return {"report": report, "cells": cells, "family": best["family"], "params": params,
-            "cv_macro_f1": float(best["cv_macro_f1"]), "accuracy": float(acc), "model_path": mpath,
+            "cv_macro_f1": float(best["cv_macro_f1"]), "cv_std": best["cv_std"], "seconds": round(seconds, 1), "accuracy": float(acc), "model_path": mpath,
             "n_train": n_train, "log_path": log_path}
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from oracle import assert_matches
 from paylens.operators import cash_rates, cleaning, intervals, record_values, screening, training
-from paylens.plans import preparation, sampling
+from paylens.operators import records as records_audit
+from paylens.plans import preparation, runs, sampling
 from paylens.plans import training as training_jobs
 from paylens.sources.tables import STAGE_RECORDS_SCHEMA
 from paylens.streaming import jobs as streaming
@@ -238,3 +239,14 @@ def test_arriving_trips_are_scored_once_and_blindly(spark, sf0001, tmp_path):
     assert len(same) == 1
     at_once = arrive("together", first + second, "scores-at-once").collect()
     assert sorted(map(tuple, at_once)) == sorted(map(tuple, found))
+
+
+def test_a_training_run_passes_its_own_audit(spark, sf0001, tmp_path):
+    tables = {r.table: r for r in runs.full_training_run(spark, sf0001, "run-1", str(tmp_path), trials=2).collect()}
+    assert {name: r.n_rows for name, r in tables.items()} == {"class_report": 3, "stage_audit": 0, "report": 1}
+    records = spark.read.parquet(f"{tmp_path}/stage_records").select("run_id", "file_name", "written_at", "body")
+    assert records_audit.audit_structure(records).count() == 0
+    assert record_values.audit_record_values(records).filter("size(bad_values) + size(bad_items) > 0").count() == 0
+    body = {r.file_name: json.loads(r.body)["data"] for r in records.collect()}
+    assert body["model.json"]["model"]["training_seconds"] > 0 and body["evaluation.json"]["cross_validation"]["std"] > 0
+    assert {"feature_a": "fare_amount", "feature_b": "total_amount"}.items() <= body["eda.json"]["high_correlation_features"][0].items()
