@@ -63,7 +63,7 @@ def feature_analysis_report(spark: SparkSession, folder: str, output_root: str |
 
 
 def full_training_run(spark: SparkSession, folder: str, run_id: str | None = None,
-                      output_root: str | None = None, families: list[str] = RUN_FAMILIES, trials: int = 8) -> DataFrame:
+                      output_root: str | None = None, families: list[str] = RUN_FAMILIES, trials: int = 4) -> DataFrame:
     """Prepare trips, analyse, train and evaluate, write the five stage records and the report.
 
     The model is the best of ``trials`` parameter sets per family. Boosted families can be named
