@@ -3,9 +3,11 @@
 import datetime as dt
 import json
 import math
+import threading
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from paylens.operators import distributions, records, sampling, screening, stats, training
@@ -170,3 +172,13 @@ def test_records_that_disagree(spark):
     rows = [("r", f"{k}.json", dt.datetime(2026, 5, 1), json.dumps({"stage": k, "status": "complete", "data": v})) for k, v in data.items()]
     found = records.audit_cross_stage(spark.createDataFrame(rows, STAGE_RECORDS_SCHEMA)).collect()
     assert sorted(r.rule for r in found) == ["model_id", "split_total", "support_total"]
+
+
+def test_classes_are_boosted_side_by_side(spark, monkeypatch):
+    # Each fit waits for the other two: one after another, they would never all have begun.
+    together = threading.Barrier(training.N_CLASSES, timeout=60)
+    fit = training.GBTClassifier.fit
+    monkeypatch.setattr(training.GBTClassifier, "fit", lambda self, rows: (together.wait(), fit(self, rows))[1])
+    rows = spark.createDataFrame([(Vectors.dense(float(k % 3), 1.0), k % 3, 1.0) for k in range(60)], ["features", "label", "weight"])
+    model = training.OneVsRestBoosting(boostParams='{"maxIter": 2, "maxDepth": 2}').fit(rows)
+    assert [m.predict(Vectors.dense(1.0, 1.0)) for m in model.models] == [0.0, 1.0, 0.0]
