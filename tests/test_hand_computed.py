@@ -182,3 +182,10 @@ def test_classes_are_boosted_side_by_side(spark, monkeypatch):
     rows = spark.createDataFrame([(Vectors.dense(float(k % 3), 1.0), k % 3, 1.0) for k in range(60)], ["features", "label", "weight"])
     model = training.OneVsRestBoosting(boostParams='{"maxIter": 2, "maxDepth": 2}').fit(rows)
     assert [m.predict(Vectors.dense(1.0, 1.0)) for m in model.models] == [0.0, 1.0, 0.0]
+
+
+def test_training_rows_are_dealt_evenly(spark):
+    rows = spark.range(0, 4000, numPartitions=1).union(spark.range(10))
+    sizes = training.evenly_dealt(rows, 4010, most=100).groupBy(F.spark_partition_id()).count().select("count").collect()
+    assert sum(r[0] for r in sizes) == 4010 and len(sizes) % spark.sparkContext.defaultParallelism == 0
+    assert max(r[0] for r in sizes) <= 110
