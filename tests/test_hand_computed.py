@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from paylens.operators import distributions, records, sampling, screening, stats, training
+from paylens.operators import distributions, encoding, records, sampling, screening, stats, training
 from paylens.operators.logit import fit_logits
 from paylens.plans import evaluation, preparation
 from paylens.plans import sampling as sampling_plans
@@ -189,3 +189,10 @@ def test_training_rows_are_dealt_evenly(spark):
     sizes = training.evenly_dealt(rows, 4010, most=100).groupBy(F.spark_partition_id()).count().select("count").collect()
     assert sum(r[0] for r in sizes) == 4010 and len(sizes) % spark.sparkContext.defaultParallelism == 0
     assert max(r[0] for r in sizes) <= 110
+
+
+def test_out_of_fold_encoding_shuffles_no_rows(spark):
+    rows = spark.range(1000).selectExpr("cast(id % 7 as int) PULocationID", "cast(id % 5 as int) DOLocationID", "cast(id % 2 as int) is_cash",
+                                        "cast(id % 3 as int) fold", "id AS trip")
+    plan = encoding.target_encode_oof(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") == 1
