@@ -191,6 +191,23 @@ def test_training_rows_are_dealt_evenly(spark):
     assert max(r[0] for r in sizes) <= 110
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 4, 7, 50, 101, 20_000])
+def test_exact_medians(spark, size):
+    values = np.random.default_rng(size).normal(size=size).round(3)
+    rows = spark.createDataFrame([(float(v), 0.75 if i % 5 else None, None) for i, v in enumerate(values)], "a double, b double, c double")
+    some, same, none = training.exact_medians(rows, ["a", "b", "c"])
+    assert some == pytest.approx(float(np.median(values))) and same == (0.75 if size > 1 else None) and none is None
+
+
+def test_medians_count_few_distinct_values(spark, monkeypatch):
+    counted = []
+    median = F.median
+    monkeypatch.setattr(F, "median", lambda c: counted.append(c) or median(c))
+    rows = spark.range(50_000).select(F.col("id").cast("double").alias("a"))
+    assert training.exact_medians(rows, ["a"]) == [24999.5]
+    assert rows.select(counted[0].alias("a")).distinct().count() < 5_000
+
+
 def test_out_of_fold_encoding_shuffles_no_rows(spark):
     rows = spark.range(1000).selectExpr("cast(id % 7 as int) PULocationID", "cast(id % 5 as int) DOLocationID", "cast(id % 2 as int) is_cash",
                                         "cast(id % 3 as int) fold", "id AS trip")
