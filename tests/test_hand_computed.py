@@ -8,9 +8,10 @@ import threading
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.operators import distributions, encoding, records, sampling, screening, stats, training
+from paylens.operators import cleaning, distributions, encoding, records, sampling, screening, stats, training
 from paylens.operators.logit import fit_logits
 from paylens.plans import evaluation, preparation
 from paylens.plans import sampling as sampling_plans
@@ -213,3 +214,13 @@ def test_out_of_fold_encoding_shuffles_no_rows(spark):
                                         "cast(id % 3 as int) fold", "id AS trip")
     plan = encoding.target_encode_oof(rows)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") == 1
+
+
+def test_ranking_shuffles_rows_once(spark, monkeypatch):
+    monkeypatch.setattr(DataFrame, "count", lambda rows: 5_000_000)  # many buckets from few rows
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = sampling.hash_rank(spark.range(100))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") == 1
