@@ -224,3 +224,10 @@ def test_ranking_shuffles_rows_once(spark, monkeypatch):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") == 1
+
+
+def test_rows_are_dealt_before_copies_are_dropped(spark):
+    rows = spark.range(10).selectExpr("id % 4 AS a", "IF(id % 4 = 1, NULL, 'x') AS b")
+    plan = cleaning.dedup_rows(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
+    assert sorted(map(tuple, cleaning.dedup_rows(rows).collect())) == [(0, "x"), (1, None), (2, "x"), (3, "x")]
