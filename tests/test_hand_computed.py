@@ -231,3 +231,11 @@ def test_rows_are_dealt_before_copies_are_dropped(spark):
     plan = cleaning.dedup_rows(rows)._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("HashAggregate") < plan.index("Exchange")
     assert sorted(map(tuple, cleaning.dedup_rows(rows).collect())) == [(0, "x"), (1, None), (2, "x"), (3, "x")]
+
+
+def test_stored_training_rows_are_read_in_small_partitions(spark, tmp_path):
+    path = str(tmp_path / "rows with spaces")
+    training.evenly_dealt(spark.range(8000), 8000, most=100).write.parquet(path)
+    rows = training.read_evenly(spark, path, 8000, most=100)
+    sizes = rows.groupBy(F.spark_partition_id()).count().select("count").collect()
+    assert rows.distinct().count() == sum(r[0] for r in sizes) == 8000 and max(r[0] for r in sizes) <= 220
