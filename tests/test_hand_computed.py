@@ -239,3 +239,12 @@ def test_stored_training_rows_are_read_in_small_partitions(spark, tmp_path):
     rows = training.read_evenly(spark, path, 8000, most=100)
     sizes = rows.groupBy(F.spark_partition_id()).count().select("count").collect()
     assert rows.distinct().count() == sum(r[0] for r in sizes) == 8000 and max(r[0] for r in sizes) <= 220
+
+
+def test_class_rates_read_rows_once_for_all_classes(spark):
+    rows = spark.createDataFrame([(1, 2, 0), (1, 2, 1), (1, 3, 2), (4, 2, 2), (None, 2, 1)], "PULocationID int, DOLocationID int, label int")
+    rates = encoding.multiclass_rates(rows, m=1.0)
+    found = {(r["kind"], r["key"], r["class"], r["n"]): (r["k"], r["te"]) for r in rates.collect()}
+    assert found["pu", "1", 2, 3] == (1, pytest.approx((1 + 0.4) / 4)) and found["do", "2", 1, 4] == (2, pytest.approx((2 + 0.4) / 5))
+    assert found["route", "1_2", 1, 2] == (1, pytest.approx((1 + 0.4) / 3)) and found["route", None, 2, 0] == (0, pytest.approx(0.4))
+    assert rates._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") <= 2
