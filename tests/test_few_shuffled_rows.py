@@ -1,10 +1,28 @@
 """Steps that leave rows of large tables where they are give what ranking or comparing all rows gives."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from paylens.operators import sampling
 from paylens.operators.encoding import ZoneRateEncoder
 
 
+@pytest.fixture(scope="module")
+def rows(spark):
+    kinds = F.when(F.col("id") % 10 < 7, "a").when(F.col("id") % 10 < 9, "b")
+    return spark.range(5000).select((F.col("id") % 1700).alias("x"), kinds.alias("payment_label")).cache()
+
+
+def test_quotas_take_the_first_ranks(spark, rows):
+    quotas = {"a": 1234, "b": 0}
+    ranked = sampling.hash_rank(rows, 7, ["payment_label"], "split", rows_per_bucket=300)
+    expected = ranked.filter("payment_label = 'a' AND _rank <= 1234").drop("_rank")
+    chosen = sampling.within_quotas(rows, quotas, 7, "split", rows_per_bucket=300)
+    found = chosen.filter("_within").drop("_within")
+    assert found.count() == 1234 and found.exceptAll(expected).isEmpty()
+    assert chosen.drop("_within").exceptAll(rows).isEmpty() and chosen.count() == 5000
+
+
 def test_trips_stay_in_place_when_zones_are_encoded(spark):
     trips = spark.range(60).selectExpr("int(id % 3) AS PULocationID", "int(id % 4) AS DOLocationID", "int(id % 2) AS label")
     model = ZoneRateEncoder(labelCol="label").fit(trips)
