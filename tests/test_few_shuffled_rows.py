@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from paylens.operators import sampling
+from paylens.operators import cleaning, sampling
 from paylens.operators.encoding import ZoneRateEncoder
 
 
@@ -23,6 +23,13 @@ def test_quotas_take_the_first_ranks(spark, rows):
     assert chosen.drop("_within").exceptAll(rows).isEmpty() and chosen.count() == 5000
 
 
+@pytest.mark.parametrize("most", [0, 1000])
+def test_distinct_rows_compare_nulls_as_equal(spark, most):
+    table = spark.createDataFrame([(1, None), (1, None), (None, 2.0), (1, 2.0), (1, 0.0), (1, -0.0)], "a int, b double").repartition(8)
+    found = cleaning.distinct_rows(table, most)
+    assert sorted(map(str, found.collect())) == sorted(map(str, cleaning.dedup_rows(table).collect())) and found.count() == 4
+
+
 def test_trips_stay_in_place_when_zones_are_encoded(spark):
     trips = spark.range(60).selectExpr("int(id % 3) AS PULocationID", "int(id % 4) AS DOLocationID", "int(id % 2) AS label")
     model = ZoneRateEncoder(labelCol="label").fit(trips)
