@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from paylens.operators import cleaning, sampling
+from paylens.operators import cleaning, sampling, training
 from paylens.operators.encoding import ZoneRateEncoder
 
 
@@ -40,3 +40,11 @@ def test_trips_stay_in_place_when_zones_are_encoded(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert plan.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in plan
+
+
+def test_a_median_between_equal_bounds_is_not_counted(spark, monkeypatch):
+    counted = []
+    median = F.median
+    monkeypatch.setattr(F, "median", lambda c: counted.append(c) or median(c))
+    table = spark.range(1001).selectExpr("double(id * id) AS a", "IF(id < 400, NULL, double(id % 9 = 0)) AS b", "double(NULL) AS c")
+    assert training.exact_medians(table, ["a", "b", "c"]) == [250000.0, 0.0, None] and len(counted) == 1
