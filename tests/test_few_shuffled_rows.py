@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from paylens.operators import cleaning, sampling, training
 from paylens.operators.encoding import ZoneRateEncoder
+from paylens.plans import sampling as sampling_jobs
+from paylens.plans import screening
 
 
 @pytest.fixture(scope="module")
@@ -48,3 +50,14 @@ def test_a_median_between_equal_bounds_is_not_counted(spark, monkeypatch):
     monkeypatch.setattr(F, "median", lambda c: counted.append(c) or median(c))
     table = spark.range(1001).selectExpr("double(id * id) AS a", "IF(id < 400, NULL, double(id % 9 = 0)) AS b", "double(NULL) AS c")
     assert training.exact_medians(table, ["a", "b", "c"]) == [250000.0, 0.0, None] and len(counted) == 1
+
+
+def test_screening_sample_is_drawn_without_storing_all_features(spark, sf0001, monkeypatch):
+    written = []
+    write = sampling_jobs.write_parquet
+    monkeypatch.setattr(sampling_jobs, "write_parquet", lambda df, path, **k: written.append(path) or write(df, path, **k))
+    monkeypatch.setattr(screening, "has_stored_features", lambda *_: False)
+    found = screening.fitting_rows(spark, sf0001, n=300)
+    assert not any("features_diagnostic" in path for path in written)
+    expected = sampling.sample_exact(sampling_jobs.encoded_features(spark, sf0001), 300)
+    assert found.columns == expected.columns and found.count() == 300 and found.exceptAll(expected).isEmpty()
